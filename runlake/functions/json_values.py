@@ -6,18 +6,17 @@ a boolean), and unlike a whole-document variant it tolerates the bare ``NaN`` th
 ``json`` module writes.  Absent keys are SQL NULL; a JSON ``null`` is a variant null, so the
 two stay apart.
 
-``typed`` then turns the document into ``map<string, struct>`` in a single pass: for every
-value its JSON kind, its JSON text, its Python text, its Python ``float``/``int`` casts and
-its JSON literal.  Every later field access is a map lookup, so plans stay small however many
-fields a job reads.  All of it is evaluated in the JVM.
+``facet`` reads one value one way: its JSON kind, its JSON text, its Python text, its Python
+``float``/``int`` casts or its JSON literal.  Only the readings a job asks for are built, and
+all of it is evaluated in the JVM.
 """
 
 from pyspark.sql import Column, functions as F
 
-from runlake.functions.numbers import json_float_text, python_float_text, text_to_float, text_to_int
+from runlake.functions.bind import let
+from runlake.functions.numbers import json_float_text, python_float_text
 
 OBJECT_MAP = "map<string,variant>"
-TYPED_VALUE = "struct<kind:string,text:string,py:string,flt:double,int:bigint,num:double,lit:string>"
 
 
 def parse_object(content: Column) -> Column:
@@ -27,9 +26,12 @@ def parse_object(content: Column) -> Column:
 
 def kind(v: Column) -> Column:
     """JSON kind of a variant value: string, int, float, bool, null, array, object; NULL if absent."""
-    t = F.schema_of_variant(v)
+    return let(F.schema_of_variant(v), _kind_of_type)
+
+
+def _kind_of_type(t: Column) -> Column:
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
+        F.when(t.isNull(), F.lit(None).cast("string"))
         .when(t == "VOID", F.lit("null"))
         .when(t == "STRING", F.lit("string"))
         .when(t == "BOOLEAN", F.lit("bool"))
@@ -53,36 +55,50 @@ def json_quote(s: Column) -> Column:
     return ascii_escape(F.regexp_extract(F.to_json(F.array(s)), r"^\[(.*)\]$", 1))
 
 
-def _typed_value(v: Column, k: Column) -> Column:
-    s = F.try_variant_get(v, "$", "string")
-    d = F.try_variant_get(v, "$", "double")
-    b = F.try_variant_get(v, "$", "boolean")
-    is_num = k.isin("int", "float")
-    nested = k.isin("array", "object")
-    text = (F.when(k.isin("string", "int", "bool"), s).when(k == "float", json_float_text(d))
-            .when(nested, F.to_json(v)))
-    py = (F.when(k.isin("string", "int"), s).when(k == "float", python_float_text(d))
-          .when(k == "bool", F.when(b, F.lit("True")).otherwise(F.lit("False")))
-          .when(k == "null", F.lit("None")).when(nested, F.to_json(v)))
-    bool_num = F.when(b, F.lit(1.0)).otherwise(F.lit(0.0))
-    flt = F.when(is_num, d).when(k == "bool", bool_num).when(k == "string", text_to_float(s))
-    intv = (F.when(k == "int", F.try_variant_get(v, "$", "bigint")).when(k == "float", d.try_cast("bigint"))
-            .when(k == "bool", bool_num.cast("bigint")).when(k == "string", text_to_int(s)))
-    num = F.when(is_num, d).when(k == "bool", bool_num)
-    lit = F.when(k == "string", json_quote(s)).when(k == "null", F.lit("null")).otherwise(text)
-    return F.struct(k.alias("kind"), text.alias("text"), py.alias("py"), flt.alias("flt"), intv.alias("int"),
-                    num.alias("num"), lit.alias("lit"))
-
-
-def typed(doc: Column) -> Column:
-    """``map<string, struct<kind,text,py,flt,int,num,lit>>`` of a parsed document.
+FACETS = ("kind", "text", "py", "flt", "int", "num", "lit")
+
+
+def facet(v: Column, part: str) -> Column:
+    """One reading of a variant value; NULL when the value is absent.
 
     kind: JSON kind; text: as JSON shows it (strings unquoted, Python number spelling, NULL
     for null); py: Python ``str`` (None, True, 1.0, 1e-05); flt/int: Python ``float``/``int``
     casts (NULL where Python raises); num: JSON numbers and booleans only; lit: JSON literal.
+    Only the reading asked for is built, so plans stay small however many fields a job reads.
     """
-    kinds = F.transform_values(doc, lambda key, v: F.struct(v.alias("v"), kind(v).alias("k")))
-    return F.transform_values(kinds, lambda key, e: _typed_value(e["v"], e["k"]))
+    if part not in FACETS:
+        raise ValueError(f"unknown facet {part!r}")
+    if part == "flt":
+        # Spark's string-to-double cast trims and takes nan/inf names, like Python's float().
+        return F.try_variant_get(v, "$", "double")
+    if part == "int":
+        # Numbers truncate and booleans give 0/1, like Python's int(); "2.7" as text fails.
+        return F.try_variant_get(v, "$", "bigint")
+    if part == "num":
+        return F.when(F.schema_of_variant(v) != "STRING", F.try_variant_get(v, "$", "double"))
+    if part == "kind":
+        return kind(v)
+    parts = F.struct(kind(v).alias("k"), F.try_variant_get(v, "$", "string").alias("s"),
+                     F.try_variant_get(v, "$", "double").alias("d"), F.try_variant_get(v, "$", "boolean").alias("b"),
+                     F.when(F.schema_of_variant(v).rlike("^(ARRAY|OBJECT)"), F.to_json(v)).alias("j"))
+    return let(parts, lambda p: _text_facet(p, part))
+
+
+def _text_facet(p: Column, part: str) -> Column:
+    k, s, d, b, j = p["k"], p["s"], p["d"], p["b"], p["j"]
+    if part == "text":
+        return F.when(k.isin("string", "int", "bool"), s).when(k == "float", json_float_text(d)).otherwise(j)
+    if part == "py":
+        return (F.when(k.isin("string", "int"), s).when(k == "float", python_float_text(d))
+                .when(k == "bool", F.when(b, F.lit("True")).otherwise(F.lit("False")))
+                .when(k == "null", F.lit("None")).otherwise(j))
+    return (F.when(k == "string", json_quote(s)).when(k == "null", F.lit("null"))
+            .when(k.isin("int", "bool"), s).when(k == "float", json_float_text(d)).otherwise(j))
+
+
+def facet_map(doc: Column, part: str) -> Column:
+    """The document as ``map<string, string-or-number>`` of one reading of every value."""
+    return F.transform_values(doc, lambda key, v: facet(v, part))
 
 
 def present(m: Column, key: str) -> Column:
@@ -92,7 +108,7 @@ def present(m: Column, key: str) -> Column:
 
 def field(m: Column, key: str, part: str) -> Column:
     """One facet (kind, text, py, flt, int, num, lit) of a key's value; NULL when absent."""
-    return m.getItem(key).getField(part)
+    return facet(m.getItem(key), part)
 
 
 def is_string(m: Column, key: str) -> Column:

@@ -78,7 +78,7 @@ def parameter_rows(df: DataFrame, id_cols: list[str]) -> DataFrame:
     system = F.array(*[F.lit(k) for k in SYSTEM_KEYS])
     params = F.map_filter("meta_doc", lambda k, v: ~F.array_contains(system, k))
     return df.select(*id_cols, F.explode(params).alias("param_name", "v")).select(
-        *id_cols, "param_name", F.col("v")["py"].alias("param_value")
+        *id_cols, "param_name", J.facet(F.col("v"), "py").alias("param_value")
     )
 
 

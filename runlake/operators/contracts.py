@@ -44,15 +44,42 @@ CONTRACT = [
 ]
 
 
-def _checked_float(m: Column, key: str, default: float) -> tuple[Column, Column]:
-    """float(meta.get(key, default)) and whether it failed (present but null or uncastable)."""
-    v = J.field(m, key, "flt")
-    return F.when(J.present(m, key), v).otherwise(F.lit(default)), J.present(m, key) & v.isNull()
+# Numeric metadata the payload reads: (key, Python cast, default when the key is absent).
+META_NUMBERS = [("alpha", "flt", 0.0), ("nx", "int", 0), ("L", "flt", 1.0), ("t_max", "flt", 0.5),
+                ("actual_dt", "flt", 0.0), ("steps", "int", 0), ("duration_ms", "flt", 0.0)]
 
 
-def _checked_int(m: Column, key: str, default: int) -> tuple[Column, Column]:
-    v = J.field(m, key, "int")
-    return F.when(J.present(m, key), v).otherwise(F.lit(default).cast("bigint")), J.present(m, key) & v.isNull()
+def _read_fields(folders: DataFrame) -> DataFrame:
+    """Stage 1: every value the payload needs, read once from the parsed documents.
+
+    Each numeric field gives its cast value and whether the key is present; reading each field
+    exactly once keeps generated code small and lets later stages refer to plain columns.
+    """
+    m, r = F.col("meta_doc"), F.col("metrics_doc")
+    cols = {}
+    for key, part, _ in META_NUMBERS:
+        cols[f"m_{key}"] = J.field(m, key, part)
+        cols[f"has_m_{key}"] = J.present(m, key)
+    cols["m_dt"] = J.field(m, "dt", "flt")
+    cols["m_dt_kind"] = J.field(m, "dt", "kind")
+    for name in METRIC_NAMES:
+        cols[f"r_{name}"] = J.field(r, name, "flt")
+        cols[f"has_r_{name}"] = J.present(r, name)
+    cols["has_created_at"] = J.present(m, "created_at")
+    cols["created_at_text"] = J.field(m, "created_at", "text")
+    cols["has_platform"] = J.present(m, "platform")
+    cols["platform_text"] = J.field(m, "platform", "text")
+    cols["git_commit"] = J.field(m, "git_commit_hash", "text")
+    cols["run_id"] = present_or_default_run_id(m, F.col("dir_name"))
+    keep = ["run_dir", "root", "dir_name", "meta_ok", "metrics_ok", "meta_error", "metrics_error"]
+    return folders.select(*keep, *[c.alias(n) for n, c in cols.items()])
+
+
+def _value(prefix: str, key: str, default) -> tuple[Column, Column]:
+    """(value with the default for an absent key, failed: present but null or uncastable)."""
+    v, has = F.col(f"{prefix}_{key}"), F.col(f"has_{prefix}_{key}")
+    lit = F.lit(default).cast("bigint") if isinstance(default, int) else F.lit(float(default))
+    return F.when(has, v).otherwise(lit), has & v.isNull()
 
 
 def canonical_payload(folders: DataFrame, clock: str | None = None) -> DataFrame:
@@ -61,50 +88,49 @@ def canonical_payload(folders: DataFrame, clock: str | None = None) -> DataFrame
     ``clock`` is the ISO time used when metadata has no ``created_at``.
     """
     now = clock or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat()
-    m, r = F.col("meta_doc"), F.col("metrics_doc")
-    alpha, e_alpha = _checked_float(m, "alpha", 0.0)
-    nx, e_nx = _checked_int(m, "nx", 0)
-    L, e_L = _checked_float(m, "L", 1.0)
-    t_max, e_t = _checked_float(m, "t_max", 0.5)
-    dt_given = J.present(m, "dt") & (J.field(m, "dt", "kind") != "null")
-    dt_val = J.field(m, "dt", "flt")
-    adt, e_adt = _checked_float(m, "actual_dt", 0.0)
-    dt = F.when(dt_given, dt_val).otherwise(adt)
-    e_dt = F.when(dt_given, dt_val.isNull()).otherwise(e_adt)
-    steps, e_steps = _checked_int(m, "steps", 0)
-    runtime, e_rt = _checked_float(m, "duration_ms", 0.0)
-    metric_vals = {}
-    metric_errs = []
+    fields = _read_fields(folders)
+    values, checks = {}, []
+    for key, _, default in META_NUMBERS:
+        values[key], err = _value("m", key, default)
+        checks.append((f"metadata.{key}", err))
+    dt_given = F.col("m_dt_kind").isNotNull() & (F.col("m_dt_kind") != "null")
+    values["dt"] = F.when(dt_given, F.col("m_dt")).otherwise(values["actual_dt"])
+    dt_err = F.when(dt_given, F.col("m_dt").isNull()).otherwise(checks[4][1])
     for name in METRIC_NAMES:
-        val, err = _checked_float(r, name, 0.0)
-        metric_vals[name] = val
-        metric_errs.append((f"metrics.{name}", err))
-    ratio = metric_vals["stability_ratio"]
-    converged = ~F.isnan(ratio) & (ratio <= STABILITY_LIMIT)
-    dx = F.when(nx > 1, L / (nx - 1).cast("double")).otherwise(F.lit(0.0))
-    checks = [("metadata.alpha", e_alpha), ("metadata.nx", e_nx), ("metadata.dt", e_dt), ("metadata.L", e_L),
-              ("metadata.t_max", e_t)] + metric_errs + [("metadata.steps", e_steps), ("metadata.duration_ms", e_rt)]
-    extraction_error = F.coalesce(*[F.when(err, F.lit(f"{name}: null or not a number")) for name, err in checks])
+        values[name], err = _value("r", name, 0.0)
+        checks.append((f"metrics.{name}", err))
+    order = ["metadata.alpha", "metadata.nx", "metadata.dt", "metadata.L", "metadata.t_max",
+             *[f"metrics.{n}" for n in METRIC_NAMES], "metadata.steps", "metadata.duration_ms"]
+    by_name = dict(checks)
+    by_name["metadata.dt"] = dt_err
+    extraction_error = F.coalesce(*[F.when(by_name[n], F.lit(f"{n}: null or not a number")) for n in order])
     error = (
         F.when(~F.col("meta_ok"), F.concat(F.lit("metadata.json: "), F.col("meta_error")))
         .when(~F.col("metrics_ok"), F.concat(F.lit("metrics.json: "), F.col("metrics_error")))
         .otherwise(extraction_error)
     )
-    ts = F.when(J.present(m, "created_at"), J.field(m, "created_at", "text")).otherwise(F.lit(now))
-    platform = F.when(J.present(m, "platform"), J.field(m, "platform", "text")).otherwise(F.lit("unknown"))
+    staged = fields.select(
+        "run_dir", "root", "dir_name", "run_id", "git_commit",
+        *[values[k].alias(f"v_{k}") for k in ["alpha", "nx", "L", "t_max", "dt", "steps", "duration_ms",
+                                             *METRIC_NAMES]],
+        F.when(F.col("has_created_at"), F.col("created_at_text")).otherwise(F.lit(now)).alias("v_timestamp"),
+        F.when(F.col("has_platform"), F.col("platform_text")).otherwise(F.lit("unknown")).alias("v_platform"),
+        error.alias("error"),
+    )
+    v = {c[2:]: F.col(c) for c in staged.columns if c.startswith("v_")}
+    ratio = v["stability_ratio"]
+    converged = ~F.isnan(ratio) & (ratio <= STABILITY_LIMIT)
+    dx = F.when(v["nx"] > 1, v["L"] / (v["nx"] - 1).cast("double")).otherwise(F.lit(0.0))
     sections = {
-        "parameter_set": F.struct(alpha.alias("alpha"), nx.alias("nx"), dt.alias("dt"), L.alias("L"),
-                                  t_max.alias("t_max")),
-        "performance_metrics": F.struct(*[metric_vals[n].alias(n) for n in METRIC_NAMES]),
-        "quality_metrics": F.struct(converged.alias("converged"), steps.alias("steps"), dx.alias("dx")),
-        "execution_metrics": F.struct(ts.alias("timestamp"), runtime.alias("runtime_ms"), platform.alias("platform"),
-                                      J.field(m, "git_commit_hash", "text").alias("git_commit")),
+        "parameter_set": F.struct(*[v[k].alias(k) for k in ["alpha", "nx", "dt", "L", "t_max"]]),
+        "performance_metrics": F.struct(*[v[n].alias(n) for n in METRIC_NAMES]),
+        "quality_metrics": F.struct(converged.alias("converged"), v["steps"].alias("steps"), dx.alias("dx")),
+        "execution_metrics": F.struct(v["timestamp"].alias("timestamp"), v["duration_ms"].alias("runtime_ms"),
+                                      v["platform"].alias("platform"), F.col("git_commit").alias("git_commit")),
     }
-    out = folders.withColumn("error", error)
     ok = F.col("error").isNull()
-    return out.select(
-        "run_dir", "root", "dir_name",
-        present_or_default_run_id(m, F.col("dir_name")).alias("run_id"),
+    return staged.select(
+        "run_dir", "root", "dir_name", "run_id",
         *[F.when(ok, c).alias(n) for n, c in sections.items()],
         "error",
     )

@@ -25,10 +25,10 @@ def _filesystem(root: str):
 
 
 def object_text(doc: Column) -> Column:
-    """A typed document (see ``json_values.typed``) as one JSON object text, keys in document
+    """A parsed document (``map<string,variant>``) as one JSON object text, keys in document
     order, numbers in Python spelling and nulls kept as null."""
     entries = F.transform(F.map_entries(doc), lambda e: F.concat(J.json_quote(e["key"]), F.lit(": "),
-                                                                 e["value"]["lit"]))
+                                                                 J.facet(e["value"], "lit")))
     return F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}"))
 
 

@@ -46,15 +46,14 @@ def parse_status(content: Column, doc: Column) -> Column:
 
 
 def with_parsed(df: DataFrame, content: str, prefix: str) -> DataFrame:
-    """Adds ``{prefix}_doc`` (typed map, see ``json_values.typed``), ``{prefix}_ok`` and
-    ``{prefix}_error``; the content column is dropped."""
-    raw = f"{prefix}_raw"
+    """Adds ``{prefix}_doc`` (``map<string,variant>``, read with ``json_values.field``),
+    ``{prefix}_ok`` and ``{prefix}_error``; the content column is dropped."""
+    doc = f"{prefix}_doc"
     return (
-        df.withColumn(raw, J.parse_object(F.col(content)))
-        .withColumn(f"{prefix}_error", parse_status(F.col(content), F.col(raw)))
-        .withColumn(f"{prefix}_ok", F.col(raw).isNotNull())
-        .withColumn(f"{prefix}_doc", J.typed(F.col(raw)))
-        .drop(raw, content)
+        df.withColumn(doc, J.parse_object(F.col(content)))
+        .withColumn(f"{prefix}_error", parse_status(F.col(content), F.col(doc)))
+        .withColumn(f"{prefix}_ok", F.col(doc).isNotNull())
+        .drop(content)
     )
 
 
@@ -70,7 +69,7 @@ def read_run_json(run_docs: DataFrame) -> DataFrame:
     return parsed.select(
         "path", "root", "dir_name", "file_name",
         F.col("j_ok").alias("ok"),
-        F.transform_values("j_doc", lambda k, v: v["text"]).alias("fields"),
+        J.facet_map(F.col("j_doc"), "text").alias("fields"),
         F.col("j_error").alias("error"),
     )
 
