@@ -58,3 +58,10 @@ LOG_FIELDS_SCHEMA = T.StructType([
     T.StructField("duration_ms", T.StringType()),
     T.StructField("error", T.StringType()),
 ])
+
+LOG_LINES_SCHEMA = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
