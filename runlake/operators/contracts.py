@@ -17,6 +17,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, functions as F
 
 from runlake.functions import json_values as J
+from runlake.functions.bind import let
 from runlake.schemas import METRIC_NAMES, STABILITY_LIMIT
 from runlake.sources.run_docs import parsed_folders, present_or_default_run_id
 
@@ -129,10 +130,11 @@ def canonical_payload(folders: DataFrame, clock: str | None = None) -> DataFrame
                                       v["platform"].alias("platform"), F.col("git_commit").alias("git_commit")),
     }
     ok = F.col("error").isNull()
+    flat = [c for c in staged.columns if c.startswith("v_")]
     return staged.select(
         "run_dir", "root", "dir_name", "run_id",
         *[F.when(ok, c).alias(n) for n, c in sections.items()],
-        "error",
+        "error", *flat,
     )
 
 
@@ -241,56 +243,67 @@ def validate_rules(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     return docs.withColumn("errors", errs).withColumn("valid", F.size("errors") == 0)
 
 
-def payload_contract_error(payload: DataFrame) -> Column:
-    """Contract check of payload struct columns built by ``canonical_payload``.
+# Payload values that may be missing after a successful extraction, with their key paths in
+# contract order; every other value has a typed default.
+NULLABLE_REQUIRED = [("run_id", "run_id"), ("execution_metrics.timestamp", "v_timestamp"),
+                     ("execution_metrics.platform", "v_platform")]
+
+
+def payload_contract_error(v) -> Column:
+    """Contract check of payloads built by ``canonical_payload``, on its flat values.
 
     The struct schema already fixes every JSON type, so only required values that can be
-    missing (JSON null) need a check; the first failing key path is returned.
+    missing (JSON null) need a check; the first failing key path is returned.  ``v`` maps a
+    flat column name to its value.
     """
-    checks = [("run_id", F.col("run_id"))]
-    for key, _, _, children in CONTRACT:
-        for child, ctype, creq in children or []:
-            if creq or not ctype.endswith("_or_null"):
-                checks.append((f"{key}.{child}", F.col(key)[child]))
-    return F.coalesce(*[F.when(c.isNull(), F.lit(path)) for path, c in checks])
+    return F.coalesce(*[F.when(v(c).isNull(), F.lit(path)) for path, c in NULLABLE_REQUIRED])
 
 
-def payload_rule_errors() -> Column:
-    """Ordered rule codes of payload struct columns; comparisons with NaN are false."""
-    pm, qm = F.col("performance_metrics"), F.col("quality_metrics")
-
+def payload_rule_errors(v) -> Column:
+    """Ordered rule codes of a payload's flat values; comparisons with NaN are false."""
     def lt(a: Column, b: Column) -> Column:
         return ~F.isnan(a) & ~F.isnan(b) & (a < b)
 
-    mn, energy = pm["min_temperature"], pm["energy_like_metric"]
+    mx, mn = v("v_max_temperature"), v("v_min_temperature")
+    ratio, energy = v("v_stability_ratio"), v("v_energy_like_metric")
+    converged = ~F.isnan(ratio) & (ratio <= STABILITY_LIMIT)
     codes = F.array(
-        F.when(mn.isNull(), F.lit("min_missing")).when(lt(pm["max_temperature"], mn), F.lit("max_below_min")),
-        F.when(lt(F.lit(STABILITY_LIMIT), pm["stability_ratio"]) & F.coalesce(qm["converged"], F.lit(True)),
+        F.when(mn.isNull(), F.lit("min_missing")).when(lt(mx, mn), F.lit("max_below_min")),
+        F.when(lt(F.lit(STABILITY_LIMIT), ratio) & F.coalesce(converged, F.lit(True)),
                F.lit("converged_but_unstable")),
-        F.when(qm["steps"] < 0, F.lit("negative_steps")),
+        F.when(v("v_steps") < 0, F.lit("negative_steps")),
         F.when(energy.isNull(), F.lit("energy_missing")).when(lt(energy, F.lit(0.0)), F.lit("negative_energy")),
     )
     return F.array_compact(codes)
 
 
+CHECKED_VALUES = ["error", "run_id", "v_timestamp", "v_platform", "v_max_temperature", "v_min_temperature",
+                  "v_stability_ratio", "v_energy_like_metric", "v_steps"]
+
+
+def _outcome(p: Column) -> Column:
+    v = p.getField
+    contract = F.when(v("error").isNull(), payload_contract_error(v))
+    rules = F.when(v("error").isNull() & contract.isNull(), payload_rule_errors(v))
+    errors = (F.when(v("error").isNotNull(), F.array(v("error")))
+              .when(contract.isNotNull(), F.array(contract)).otherwise(rules))
+    status = (F.when(v("error").isNotNull(), F.lit("extract_failed"))
+              .when(F.size(errors) > 0, F.lit("invalid")).otherwise(F.lit("valid")))
+    return F.struct(contract.alias("contract_error"), rules.alias("rule_errors"), errors.alias("errors"),
+                    status.alias("status"))
+
+
 def payload_checks(payload: DataFrame) -> DataFrame:
     """Adds contract_error, rule_errors, errors (ordered codes) and status
-    (valid, invalid, extract_failed) to ``canonical_payload`` rows."""
-    extracted = F.col("error").isNull()
-    checked = payload.withColumn("contract_error", F.when(extracted, payload_contract_error(payload)))
-    checked = checked.withColumn("rule_errors", F.when(extracted & F.col("contract_error").isNull(),
-                                                       payload_rule_errors()))
-    errors = (
-        F.when(~extracted, F.array(F.col("error")))
-        .when(F.col("contract_error").isNotNull(), F.array(F.col("contract_error")))
-        .otherwise(F.col("rule_errors"))
-    )
-    status = (
-        F.when(~extracted, F.lit("extract_failed"))
-        .when(F.size(errors) > 0, F.lit("invalid"))
-        .otherwise(F.lit("valid"))
-    )
-    return checked.withColumn("errors", errors).withColumn("status", status)
+    (valid, invalid, extract_failed) to ``canonical_payload`` rows.
+
+    The outcome is computed once per row from the values it reads (see ``bind.let``), so a
+    filter on ``status`` that the optimizer pushes down carries one copy of the checks.
+    """
+    outcome = let(F.struct(*[F.col(c) for c in CHECKED_VALUES]), _outcome)
+    checked = payload.withColumn("_outcome", outcome)
+    return checked.select(*payload.columns, *[F.col(f"_outcome.{f}").alias(f) for f in
+                                              ["contract_error", "rule_errors", "errors", "status"]])
 
 
 def payload_validation(payload: DataFrame) -> DataFrame:
