@@ -191,3 +191,32 @@ def metric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     wide = p.select("run_dir", pm["max_temperature"].alias("Max Temp"), pm["mean_temperature"].alias("Mean Temp"),
                     pm["stability_ratio"].alias("Stability"))
     return wide.unpivot("run_dir", ["Max Temp", "Mean Temp", "Stability"], "metric", "value")
+
+
+def write_run_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each readable JSON artifact back as one object per file (nulls kept), replacing
+    earlier files, and return the written files read back as text maps."""
+    docs = R.current_docs(Tables(spark, tables_dir).run_docs.filter(F.col("file_name").isin(R.JSON_ARTIFACTS)))
+    parsed = R.with_parsed(docs, "content", "j").filter("j_ok")
+    out = out_dir or scratch_path(spark, "run-json")
+    FS.write_named_files(parsed.select("path", FS.object_text(F.col("j_doc")).alias("text")), out, "path", "text").count()
+    back = FS.read_whole_files(spark, out, "*.json")
+    listing = back.select(
+        F.col("rel_path").alias("path"), F.regexp_extract("rel_path", r"^([^/]+)/", 1).alias("root"),
+        F.regexp_extract("rel_path", r"^[^/]+/(.*)/[^/]+$", 1).alias("dir_name"),
+        F.regexp_extract("rel_path", r"([^/]+)$", 1).alias("file_name"), "content",
+        F.length("content").cast("bigint").alias("size_bytes"), F.current_timestamp().alias("modified_at"))
+    return R.read_run_json(listing).select("path", "fields")
+
+
+def write_snapshots_wide(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every run's parsed profiles as a wide ``timeseries.csv`` at its path and return
+    the written files parsed back."""
+    from runlake.sources.text_files import read_lines
+
+    snapshots = S.read_snapshots(Tables(spark, tables_dir).series_lines)
+    out = out_dir or scratch_path(spark, "series")
+    lines = FS.wide_csv_lines(snapshots)
+    FS.write_named_files(lines, out, "path", "line", order="line_no").count()
+    back = read_lines(spark, out, "timeseries.csv").select(F.col("rel_path").alias("path"), "line_no", "line")
+    return S.read_snapshots(back)

@@ -81,3 +81,21 @@ def _escape(text: str) -> str:
     import re
 
     return re.escape(text)
+
+
+def wide_csv_lines(snapshots: DataFrame) -> DataFrame:
+    """(path, line_no, line) of a wide CSV per path: header ``time,p0..p{n-1}`` for the widest
+    profile, then one line per row in row order, shorter profiles padded with empty cells.
+    Numbers use the shortest text that reads back to the same double."""
+    from runlake.functions.numbers import python_float_text
+
+    width = snapshots.groupBy("path").agg(F.max(F.size("u")).alias("n"))
+    header = width.select("path", F.lit(0).cast("bigint").alias("line_no"), F.concat_ws(",", F.lit("time"), F.array_join(
+        F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.concat(F.lit("p"), i.cast("string"))), ",")
+    ).alias("line"))
+    rows = snapshots.join(width, "path")
+    cells = F.transform(F.sequence(F.lit(1), F.col("n")),
+                        lambda i: F.coalesce(python_float_text(F.try_element_at(F.col("u"), i)), F.lit("")))
+    data = rows.select("path", (F.col("row_no") + 1).alias("line_no"), F.concat_ws(
+        ",", F.coalesce(python_float_text(F.col("time")), F.lit("")), F.array_join(cells, ",", "")).alias("line"))
+    return header.unionByName(data)
