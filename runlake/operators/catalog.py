@@ -59,11 +59,11 @@ def winners(outcomes: DataFrame) -> DataFrame:
     return ingested.groupBy("run_id").agg(best.alias("w")).select("run_id", "w.*")
 
 
-def runs_rows(won: DataFrame) -> DataFrame:
+def runs_rows(won: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     meta = F.col("meta_doc")
     created = J.field(meta, "created_at", "text")
     return won.select(
-        "run_id",
+        *(id_cols or ["run_id"]),
         created.try_cast("timestamp").alias("timestamp"),
         F.lit("SUCCESS").alias("status"),
         F.lit(0.0).alias("duration_ms"),
@@ -88,8 +88,8 @@ def metric_value(doc: str, name: str):
     return F.when(~F.isnan(v), v).alias(name)
 
 
-def metrics_rows(won: DataFrame) -> DataFrame:
-    return won.select("run_id", *[metric_value("metrics_doc", m) for m in METRIC_NAMES])
+def metrics_rows(won: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
+    return won.select(*(id_cols or ["run_id"]), *[metric_value("metrics_doc", m) for m in METRIC_NAMES])
 
 
 def ingest(run_docs: DataFrame, root: str = DEFAULT_ROOT) -> IngestResult:

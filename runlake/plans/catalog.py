@@ -140,3 +140,18 @@ def stability_by_status(spark: SparkSession, tables_dir: str, status: str = "SUC
                         root: str = DEFAULT_ROOT) -> DataFrame:
     """run_id and stability ratio of listed runs of one status."""
     return G.stability_by_status(list_runs(spark, tables_dir, root), status)
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, out_dir: str | None = None,
+                  max_files_per_trigger: int = 1) -> DataFrame:
+    """Keep the catalog current from run_docs files arriving as a stream; returns the final
+    metrics table of ``root``.  Restarting with the same ``out_dir`` resumes from its
+    checkpoint."""
+    from runlake.streaming.catalog import run_docs_stream, stream_into_catalog
+
+    out = out_dir or scratch_path(spark, "stream-catalog")
+    stream = run_docs_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
+    catalog = stream_into_catalog(stream, f"{out}/state", f"{out}/checkpoint")
+    metrics = catalog.table("metrics").filter(F.col("root") == root)
+    return metrics.select("run_id", "max_temperature", "min_temperature", "mean_temperature", "energy_like_metric",
+                          "stability_ratio")

@@ -46,6 +46,10 @@ class VersionedTable:
         version = 0 if latest is None else latest + 1
         out = df.sortWithinPartitions(*sort_keys) if sort_keys else df
         out.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        return self.commit_marker(version, batch)
+
+    def commit_marker(self, version: int, batch: str) -> int:
+        """Make an already written ``v=version`` folder current."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat()
         marker = self.spark.createDataFrame([(version, batch, now)], "version bigint, batch string, committed_at string")
         marker.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
