@@ -148,6 +148,38 @@ def series_folders(series_lines: DataFrame) -> DataFrame:
     )
 
 
+# Folder inventory and completeness as SQL over the raw listing tables; tests run these in
+# a second engine and compare.
+DISCOVER_RUNS_SQL = r"""
+WITH docs AS (
+  SELECT root, dir_name,
+         bool_or(file_name = 'metadata.json') AS has_metadata,
+         bool_or(file_name = 'metrics.json') AS has_metrics
+  FROM run_docs GROUP BY root, dir_name
+), series AS (
+  SELECT DISTINCT regexp_extract(path, '^([^/]+)/(.+)/([^/]+)$', 1) AS root,
+                  regexp_extract(path, '^([^/]+)/(.+)/([^/]+)$', 2) AS dir_name
+  FROM series_lines
+)
+SELECT coalesce(d.root, s.root) AS root, coalesce(d.dir_name, s.dir_name) AS dir_name,
+       coalesce(d.root, s.root) || '/' || coalesce(d.dir_name, s.dir_name) AS run_dir,
+       coalesce(d.has_metadata, false) AS has_metadata, coalesce(d.has_metrics, false) AS has_metrics,
+       s.root IS NOT NULL AS has_timeseries,
+       starts_with(coalesce(d.dir_name, s.dir_name), 'run_') AS run_like
+FROM docs d FULL OUTER JOIN series s ON d.root = s.root AND d.dir_name = s.dir_name
+"""
+
+COMPLETE_RUNS_SQL = r"""
+SELECT root, dir_name,
+       bool_or(file_name = 'metadata.json') AND bool_or(file_name = 'metrics.json') AS complete,
+       list_filter([CASE WHEN NOT bool_or(file_name = 'metadata.json') THEN 'metadata.json' END,
+                    CASE WHEN NOT bool_or(file_name = 'metrics.json') THEN 'metrics.json' END],
+                   lambda x: x IS NOT NULL) AS missing
+FROM run_docs
+GROUP BY root, dir_name
+"""
+
+
 def complete_runs(run_docs: DataFrame) -> DataFrame:
     """Folders with any listed file; complete when both JSON artifacts exist."""
     folders = run_docs.groupBy("root", "dir_name").agg(
