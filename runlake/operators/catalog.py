@@ -92,6 +92,17 @@ def metrics_rows(won: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     return won.select(*(id_cols or ["run_id"]), *[metric_value("metrics_doc", m) for m in METRIC_NAMES])
 
 
+def metrics_with_parameters(won: DataFrame, names: list[str]) -> DataFrame:
+    """The inner join of the metrics and parameters tables restricted to ``names``, built
+    in one pass over the winning folders: both tables come from the same winner row, so no
+    join or second scan is needed."""
+    wanted = F.array(*[F.lit(n) for n in names])
+    params = F.map_filter("meta_doc", lambda k, v: F.array_contains(wanted, k))
+    return won.select("run_id", *[metric_value("metrics_doc", m) for m in METRIC_NAMES],
+                      F.explode(params).alias("param_name", "v")).select(
+        "run_id", *METRIC_NAMES, "param_name", J.facet(F.col("v"), "py").alias("param_value"))
+
+
 def ingest(run_docs: DataFrame, root: str = DEFAULT_ROOT) -> IngestResult:
     """Ingest every folder of one root: outcomes and the runs, parameters and metrics tables."""
     outcomes = folder_outcomes(parsed_folders(run_docs, root))

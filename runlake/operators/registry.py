@@ -45,8 +45,13 @@ def aggregate_by_parameter(metrics: DataFrame, parameters: DataFrame,
     statistics, mean stability and the number of unstable runs, ordered by both keys as text."""
     names = names or AGGREGATED_PARAMETERS
     params = parameters.filter(F.col("param_name").isin(names))
+    return aggregate_joined(metrics.join(params, "run_id"))
+
+
+def aggregate_joined(joined: DataFrame) -> DataFrame:
+    """``aggregate_by_parameter`` over rows of metrics already joined to parameter rows."""
     ratio = F.col("stability_ratio")
-    grouped = metrics.join(params, "run_id").groupBy("param_name", "param_value").agg(
+    grouped = joined.groupBy("param_name", "param_value").agg(
         F.count(F.lit(1)).alias("run_count"),
         F.avg("max_temperature").alias("avg_max_temp"),
         F.min("max_temperature").alias("min_max_temp"),

@@ -15,6 +15,7 @@ from runlake.operators import registry as G
 from runlake.schemas import DEFAULT_ROOT
 from runlake.session import scratch_path
 from runlake.sinks.catalog_store import CatalogStore
+from runlake.sources.run_docs import parsed_folders
 from runlake.sources.tables import Tables
 
 DEFAULT_CUT = "2026-01-01T00:00:00Z"
@@ -89,9 +90,14 @@ def run_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aggregate_by_parameter(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Per stored value of alpha, nx and dt: run count, peak temperature and stability."""
-    c = catalog_tables(spark, tables_dir, root)
-    return G.aggregate_by_parameter(c.metrics, c.parameters)
+    """Per stored value of alpha, nx and dt: run count, peak temperature and stability.
+
+    Straight from the run files, metrics and parameters come from the same winning folder
+    row, so they are produced together in one pass instead of being joined.
+    """
+    outcomes = K.folder_outcomes(parsed_folders(Tables(spark, tables_dir).run_docs, root))
+    joined = K.metrics_with_parameters(K.winners(outcomes), G.AGGREGATED_PARAMETERS)
+    return G.aggregate_joined(joined)
 
 
 def list_runs(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
