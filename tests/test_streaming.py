@@ -52,3 +52,21 @@ def test_stream_ingest_equals_batch_ingest_and_restarts(spark, tmp_path):
             assert norm(got.collect()) == norm(getattr(want, name).select(*got.columns).collect()), (root, name)
     metrics_rows = {r.run_id: r.max_temperature for r in catalog.table("metrics").collect()}
     assert metrics_rows["run_a"] == 2.0 and metrics_rows["run_b"] == 5.0
+
+
+def test_streamed_stage_timings_equal_batch_aggregation(spark, small_dir, tmp_path):
+    from runlake.plans import logs as PL
+
+    streamed = PL.stream_stage_timings(spark, small_dir, out_dir=str(tmp_path / "timings"))
+    records = PL.read_logs(spark, small_dir).filter(F.col("event").isNotNull() & F.col("timestamp").isNotNull())
+    timed = F.col("duration_ms").isNotNull() & ~F.isnan("duration_ms")
+    batch = records.groupBy(F.date_trunc("hour", "timestamp").alias("window_start"), "event").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(timed, F.lit(1))).alias("n_timed"),
+        F.avg(F.when(timed, F.col("duration_ms"))).alias("mean_ms"))
+    got = {(r.window_start, r.event): r for r in streamed.collect()}
+    want = {(r.window_start, r.event): r for r in batch.collect()}
+    assert set(got) == set(want)
+    for key, w in want.items():
+        g = got[key]
+        assert (g.n, g.n_timed) == (w.n, w.n_timed)
+        assert (g.mean_ms is None and w.mean_ms is None) or abs(g.mean_ms - w.mean_ms) < 1e-9
