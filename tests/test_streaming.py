@@ -70,3 +70,16 @@ def test_streamed_stage_timings_equal_batch_aggregation(spark, small_dir, tmp_pa
         g = got[key]
         assert (g.n, g.n_timed) == (w.n, w.n_timed)
         assert (g.mean_ms is None and w.mean_ms is None) or abs(g.mean_ms - w.mean_ms) < 1e-9
+
+
+def test_streamed_error_counts_equal_batch_aggregation(spark, small_dir, tmp_path):
+    from runlake.plans import logs as PL
+    from runlake.sources.logs import is_error_record, service_of
+
+    streamed = PL.stream_error_counts(spark, small_dir, out_dir=str(tmp_path / "errors"))
+    records = PL.read_logs(spark, small_dir).filter(
+        F.col("parsed") & F.col("timestamp").isNotNull() & is_error_record(F.col("level"), F.col("event")))
+    batch = records.groupBy(service_of(F.col("source")).alias("service"),
+                            F.window("timestamp", "10 minutes").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n_errors"), F.countDistinct("run_id").alias("n_runs"))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
