@@ -27,7 +27,10 @@ def with_position(df: DataFrame, order: list[Column | str], group: list[str] | N
     )
     # The counts read every column, so both uses of ``ranked`` keep the same columns below the
     # sort's shuffle and the second use reuses its output instead of recomputing the input.
-    everything = F.max(F.hash(*[F.col(c) for c in df.columns])).alias("_h")
+    # Maps and variants cannot be hashed; they are read through their size or JSON text.
+    readable = [F.size(c) if t.startswith("map") else F.to_json(c) if "variant" in t else F.col(c)
+                for c, t in df.dtypes]
+    everything = F.max(F.hash(*readable)).alias("_h")
     counts = ranked.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"), everything)
     earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
