@@ -85,7 +85,7 @@ def train_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: f
 
     Without labelled rows the score is 0.5 everywhere; with a single label it is that label's.
     """
-    rows = labelled.filter("label IS NOT NULL").select(F.col("label").cast("double").alias("label"), "statistics").coalesce(4).cache()
+    rows = labelled.filter("label IS NOT NULL").select(F.col("label").cast("double").alias("label"), "statistics").repartition(4).cache()
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         rows.unpersist()
