@@ -2,17 +2,16 @@
 
 ``row_number()`` over an unpartitioned window sorts everything in a single task, and over a
 window partitioned by a hot key it sorts that key's rows in a single task.  Here the rows
-are range-partitioned by a global sort instead; each row's position is its index inside its
-sorted partition plus the number of rows (of its group) in earlier partitions.  The
-per-partition counts are one row per (partition, group), so only small tables are shuffled
-again.
+are range-partitioned by a global sort and written once, each with its partition and its
+index there.  A row's position is that index plus the number of rows (of its group) in
+earlier partitions.  Both are derived from the written rows, so they always agree.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+from runlake.sinks.scratch import stored
 
 
 def with_position(df: DataFrame, order: list[Column | str], group: list[str] | None = None,
@@ -20,27 +19,18 @@ def with_position(df: DataFrame, order: list[Column | str], group: list[str] | N
     """Adds ``name``: 0-based position in ``order`` (within each ``group`` if given)."""
     group = list(group or [])
     keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
-    ranked = (
-        df.orderBy(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    # The counts read every column, so both uses of ``ranked`` keep the same columns below the
-    # sort's shuffle and the second use reuses its output instead of recomputing the input.
-    # Maps and variants cannot be hashed; they are read through their size or JSON text.
-    readable = [F.size(c) if t.startswith("map") else F.to_json(c) if "variant" in t else F.col(c)
-                for c, t in df.dtypes]
-    everything = F.max(F.hash(*readable)).alias("_h")
-    counts = ranked.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"), everything)
+    ranked = stored(df.orderBy(*keys).withColumn("_pid", F.spark_partition_id())
+                    .withColumn("_mid", F.monotonically_increasing_id()), "sorted-rows")
+    counts = ranked.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    own = {k: f"_of_{k}" for k in ("_pid", *group)}
+    offsets = offsets.select(*[F.col(k).alias(v) for k, v in own.items()], "_off", "_first")
     if not group:
         # One row per partition of the sort: bounded by the partition count, safe to broadcast.
         offsets = F.broadcast(offsets)
-    joined = ranked.join(offsets.select("_pid", *group, "_off", "_first"), ["_pid", *group])
-    return joined.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first")).cast("bigint")).drop(
-        "_pid", "_mid", "_off", "_first"
-    )
+    joined = ranked.join(offsets, [F.col(k).eqNullSafe(F.col(v)) for k, v in own.items()])
+    return joined.select(*df.columns, (F.col("_off") + F.col("_mid") - F.col("_first")).cast("bigint").alias(name))
 
 
 def top_n(df: DataFrame, order: list[Column | str], n: int, name: str = "rank") -> DataFrame:
