@@ -20,8 +20,17 @@ OBJECT_MAP = "map<string,variant>"
 
 
 def parse_object(content: Column) -> Column:
-    """``map<string,variant>`` of a JSON object document; NULL when it is not an object."""
-    return F.from_json(content, OBJECT_MAP)
+    """``map<string,variant>`` of a JSON object document; NULL when it is not an object.
+
+    The parser itself ignores what follows a document.  As the only element of an array, a
+    document with anything after it is no longer valid.
+    """
+    return only_element(F.from_json(F.concat(F.lit("["), content, F.lit("]")), f"array<{OBJECT_MAP}>"))
+
+
+def only_element(items: Column) -> Column:
+    """The element of an array of one; NULL for any other."""
+    return let(items, lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0))))
 
 
 def kind(v: Column) -> Column:
@@ -43,16 +52,23 @@ def _kind_of_type(t: Column) -> Column:
     )
 
 
-def ascii_escape(s: Column) -> Column:
-    """Escape characters outside ASCII as ``\\uXXXX``, as Python's json module does by default."""
-    escaped = F.array_join(F.transform(F.split(s, "", -1), lambda c: F.when(
-        F.ascii(c) > 127, F.format_string("\\u%04x", F.ascii(c))).otherwise(c)), "")
-    return F.when(s.rlike(r"[^\x00-\x7F]"), escaped).otherwise(s)
+_SHORT_ESCAPES = {'"': '\\"', "\\": "\\\\", "\n": "\\n", "\r": "\\r", "\t": "\\t", "\b": "\\b", "\f": "\\f"}
+
+
+def _escaped_character(c: Column) -> Column:
+    """One character as Python's json module writes it within a string."""
+    code = F.ascii(c)
+    beyond = code - 0x10000
+    pair = F.format_string("\\u%04x\\u%04x", F.shiftright(beyond, 10) + 0xD800, beyond.bitwiseAND(0x3FF) + 0xDC00)
+    short = F.create_map(*[F.lit(x) for item in _SHORT_ESCAPES.items() for x in item])
+    return (F.when(c.isin(*_SHORT_ESCAPES), F.element_at(short, c)).when(code > 0xFFFF, pair)
+            .when((code < 0x20) | (code > 0x7E), F.format_string("\\u%04x", code)).otherwise(c))
 
 
 def json_quote(s: Column) -> Column:
-    """A string as a JSON string literal with ASCII escapes."""
-    return ascii_escape(F.regexp_extract(F.to_json(F.array(s)), r"^\[(.*)\]$", 1))
+    """A string as a JSON string literal, with everything but printable ASCII escaped."""
+    escaped = F.array_join(F.transform(F.split(s, "", -1), _escaped_character), "")
+    return F.concat(F.lit('"'), F.when(s.rlike(r'[^ -~]|["\\]'), escaped).otherwise(s), F.lit('"'))
 
 
 FACETS = ("kind", "text", "py", "flt", "int", "num", "lit")

@@ -1,13 +1,17 @@
 """Column helpers against Python's own behaviour."""
 
+import json
 import math
 
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from runlake.functions import json_values as J
 from runlake.functions.numbers import python_float_text
+from runlake.functions.ordering import with_position
 from runlake.functions.text import compact_number, signed_delta
+from runlake.sources.logs import parse_line
 
 
 @settings(max_examples=1, deadline=None)
@@ -43,3 +47,35 @@ def test_display_text(spark):
     assert got == ["0.5", "1.234e-05", "100", "", "-0.25"]
     deltas = [r[0] for r in df.select(signed_delta(F.col("v"))).collect()]
     assert deltas[0] == "+0.5000" and deltas[4] == "-0.2500"
+
+
+def test_json_text_equals_python(spark):
+    # Made-up strings with separators, controls, quotes and characters beyond the basic plane.
+    texts = ["plain", "", "a\u2028b\u2029\x85", "\U0001f600 é", "\x00\x1f\x7f", "tab\t\"q\" \\ \n\r\b\f", "</a>"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", J.json_quote(F.col("t")).alias("q")).collect()
+    assert {r.t: r.q for r in rows} == {t: json.dumps(t) for t in texts}
+
+
+def test_only_whole_objects_parse(spark):
+    bad = ['{"a":1} xyz', '{"a":1} {"b":2}', '{"a":1},{"b":2}', "[1]", "null", "", "{", '{"a":1', "3", None]
+    good = ['{"a":1}', ' {"a": NaN}\n', "{}"]
+    rows = spark.createDataFrame([(t,) for t in bad + good], "t string")
+    for parse in (J.parse_object, parse_line):
+        parsed = {r.t for r in rows.filter(parse(F.col("t")).isNotNull()).collect()}
+        assert parsed == set(good), parse
+
+
+def test_nan_has_no_sign(spark):
+    assert not spark.sql("SELECT double('NaN') AS v").select(signed_delta(F.col("v"))).first()[0].startswith("+")
+
+
+@pytest.mark.parametrize("group", [None, ["g"]])
+def test_positions_number_every_row_once(spark, group):
+    n = 300_000
+    rows = spark.range(n).select(F.col("id"), F.when(F.col("id") % 3 > 0, F.col("id") % 7).alias("g"), F.rand(1).alias("r"))
+    spark.conf.set("spark.sql.shuffle.partitions", 16)
+    found = with_position(rows, ["r", "id"], group)
+    sizes = found.groupBy(*(group or [])).agg(F.count("*").alias("n"), F.countDistinct("position").alias("d"), F.max("position").alias("m"))
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    answer = sizes.collect()
+    assert sum(r.n for r in answer) == n and all(r.n == r.d == r.m + 1 for r in answer)
