@@ -99,8 +99,9 @@ def winners_by_root(outcomes: DataFrame) -> DataFrame:
 
 def run_docs_stream(spark: SparkSession, folder: str, file_glob: str = "run_docs*.parquet",
                     max_files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(RUN_DOCS_SCHEMA).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    """``file_glob`` names files or folders of part files; new ones are picked up as they arrive."""
+    return (spark.readStream.schema(RUN_DOCS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(f"{folder.rstrip('/')}/{file_glob}"))
 
 
 def stream_into_catalog(stream: DataFrame, state_dir: str, checkpoint: str) -> StreamingCatalog:

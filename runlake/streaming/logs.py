@@ -19,12 +19,14 @@ LATE_LIMIT = "6 days"
 
 def log_stream(spark: SparkSession, folder: str, file_glob: str = "log_lines*.parquet",
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """log_lines Parquet files in ``folder`` whose names match ``file_glob``, as a stream of
-    typed records; new matching files are picked up as they arrive."""
-    reader = spark.readStream.schema(LOG_LINES_SCHEMA).option("pathGlobFilter", file_glob)
+    """The log_lines Parquet files in ``folder`` as a stream of typed records.
+
+    ``file_glob`` names files or folders of part files; new ones are picked up as they arrive.
+    """
+    reader = spark.readStream.schema(LOG_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return read_logs(reader.parquet(folder))
+    return read_logs(reader.parquet(f"{folder.rstrip('/')}/{file_glob}"))
 
 
 def stage_timing_windows(records: DataFrame, late_limit: str = LATE_LIMIT) -> DataFrame:
@@ -40,24 +42,25 @@ def stage_timing_windows(records: DataFrame, late_limit: str = LATE_LIMIT) -> Da
     )
 
 
-def error_count_windows(records: DataFrame, late_limit: str = LATE_LIMIT) -> DataFrame:
-    """Ten-minute windows per service log: error lines and distinct runs among them.
-
-    The set of run ids per window is kept in state; a window covers ten minutes of one
-    service, so the set stays small.
-    """
+def error_run_windows(records: DataFrame, late_limit: str = LATE_LIMIT) -> DataFrame:
+    """Error lines per service log, ten-minute window and run id; state holds one count for each."""
     errors = records.filter(F.col("parsed") & F.col("timestamp").isNotNull()
                             & is_error_record(F.col("level"), F.col("event")))
     return (
         errors.withColumn("service", service_of(F.col("source")))
         .withWatermark("timestamp", late_limit)
-        .groupBy("service", F.window("timestamp", "10 minutes").alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_errors"), F.collect_set("run_id").alias("runs"))
-        .select("service", F.col("w.start").alias("window_start"), "n_errors",
-                F.size("runs").cast("bigint").alias("n_runs"))
+        .groupBy("service", F.window("timestamp", "10 minutes").alias("w"), "run_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("service", F.col("w.start").alias("window_start"), "run_id", "n")
     )
 
 
+def error_counts(per_run: DataFrame) -> DataFrame:
+    """Error lines and distinct runs among them, per service log and window."""
+    return per_run.groupBy("service", "window_start").agg(
+        F.sum("n").alias("n_errors"), F.count("run_id").alias("n_runs"))
+
+
 def run_to_table(stream: DataFrame, out: str, checkpoint: str, keys: list[str]) -> DataFrame:
     """Run ``stream`` in update mode until all available input is processed; returns the
     current rows: the latest emitted row of each key."""

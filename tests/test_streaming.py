@@ -1,5 +1,7 @@
 """Streamed jobs against the same work done in one batch."""
 
+import datetime
+import json
 import math
 import os
 
@@ -72,14 +74,21 @@ def test_streamed_stage_timings_equal_batch_aggregation(spark, small_dir, tmp_pa
         assert (g.mean_ms is None and w.mean_ms is None) or abs(g.mean_ms - w.mean_ms) < 1e-9
 
 
-def test_streamed_error_counts_equal_batch_aggregation(spark, small_dir, tmp_path):
+def test_streamed_error_counts_read_files_and_folders_of_parts(spark, tmp_path):
+    # Made-up log lines, some of them errors, as one file and as a folder of part files.
     from runlake.plans import logs as PL
-    from runlake.sources.logs import is_error_record, service_of
-
-    streamed = PL.stream_error_counts(spark, small_dir, out_dir=str(tmp_path / "errors"))
-    records = PL.read_logs(spark, small_dir).filter(
-        F.col("parsed") & F.col("timestamp").isNotNull() & is_error_record(F.col("level"), F.col("event")))
-    batch = records.groupBy(service_of(F.col("source")).alias("service"),
-                            F.window("timestamp", "10 minutes").start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_errors"), F.countDistinct("run_id").alias("n_runs"))
-    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+    lines = [("node-1/logs/api-2025-01-01.log", i, json.dumps({
+        "timestamp": f"2025-01-01T00:{i % 30:02}:00Z", "level": "ERROR" if i % 2 else "INFO", "run_id": None if i % 5 == 0 else f"r{i % 3}"}),
+        datetime.datetime(2025, 1, 1)) for i in range(90)]
+    table = spark.createDataFrame(lines, "source string, line_no bigint, line string, arrived_at timestamp")
+    want: dict[int, list] = {}
+    for i in range(1, 90, 2):
+        want.setdefault(i % 30 // 10 * 10, []).append(None if i % 5 == 0 else i % 3)
+    expected = {m: (len(runs), len(set(runs) - {None})) for m, runs in want.items()}
+    table.repartition(3).write.parquet(f"{tmp_path}/parts/log_lines.parquet")
+    os.makedirs(f"{tmp_path}/single")
+    pq.write_table(pa.Table.from_pandas(table.toPandas()), f"{tmp_path}/single/log_lines.parquet", coerce_timestamps="us")
+    for kind in ("parts", "single"):
+        found = PL.stream_error_counts(spark, f"{tmp_path}/{kind}", out_dir=f"{tmp_path}/out-{kind}").collect()
+        assert {r.window_start.minute: (r.n_errors, r.n_runs) for r in found} == expected, kind
