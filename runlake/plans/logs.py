@@ -53,5 +53,15 @@ def stream_stage_timings(spark: SparkSession, tables_dir: str, out_dir: str | No
 def stream_error_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Error lines and distinct runs per service and ten-minute window from the log stream."""
     out = out_dir or scratch_path(spark, "error-counts")
-    stream = ST.error_count_windows(ST.log_stream(spark, tables_dir))
-    return ST.run_to_table(stream, f"{out}/rows", f"{out}/checkpoint", ["service", "window_start"])
+    stream = ST.error_run_windows(ST.log_stream(spark, tables_dir))
+    return ST.error_counts(ST.run_to_table(stream, f"{out}/rows", f"{out}/checkpoint", ["service", "window_start", "run_id"]))
+
+
+def stage_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Started, completed and failed stages per service, event family and day, to spot outages."""
+    return L.stage_failure_rates(read_logs(spark, tables_dir))
+
+
+def run_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stages of each correlation id: which completed, which failed and which never ended."""
+    return L.run_timeline(read_logs(spark, tables_dir))
