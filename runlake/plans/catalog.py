@@ -15,6 +15,7 @@ from runlake.operators import registry as G
 from runlake.schemas import DEFAULT_ROOT
 from runlake.session import scratch_path
 from runlake.sinks.catalog_store import CatalogStore
+from runlake.sinks.scratch import stored
 from runlake.sources.run_docs import parsed_folders
 from runlake.sources.tables import Tables
 
@@ -64,19 +65,19 @@ def _old_new(spark: SparkSession, tables_dir: str, cut: str, root: str) -> tuple
 def upsert_runs(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT, root: str = DEFAULT_ROOT) -> DataFrame:
     """Registry rows of the earlier batch replaced by run id with those of the full batch."""
     old, new = _old_new(spark, tables_dir, cut, root)
-    return K.upsert_by_run_id(old.runs, new.runs)
+    return stored(K.upsert_by_run_id(old.runs, new.runs), "runs")
 
 
 def replace_parameters(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT, root: str = DEFAULT_ROOT) -> DataFrame:
     """Parameter rows of the earlier batch, replaced per incoming run."""
     old, new = _old_new(spark, tables_dir, cut, root)
-    return K.replace_parameters(old.parameters, new.parameters, new.runs.select("run_id"))
+    return stored(K.replace_parameters(old.parameters, new.parameters, new.runs.select("run_id")), "parameters")
 
 
 def upsert_metrics(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT, root: str = DEFAULT_ROOT) -> DataFrame:
     """Metric rows of the earlier batch replaced by run id with those of the full batch."""
     old, new = _old_new(spark, tables_dir, cut, root)
-    return K.upsert_by_run_id(old.metrics, new.metrics)
+    return stored(K.upsert_by_run_id(old.metrics, new.metrics), "metrics")
 
 
 def unpivot_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def list_runs(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) ->
 def run_counts(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """Folders per ingest outcome and the number of listed runs."""
     c = catalog_tables(spark, tables_dir, root)
-    return G.run_counts(c.outcomes, G.list_runs(c.runs, c.metrics))
+    return G.run_counts(c.outcomes, G.registered_runs(c.runs, c.metrics))
 
 
 def get_run(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
@@ -145,7 +146,8 @@ def filter_by_metric(spark: SparkSession, tables_dir: str, metric: str = "stabil
 def stability_by_status(spark: SparkSession, tables_dir: str, status: str = "SUCCESS",
                         root: str = DEFAULT_ROOT) -> DataFrame:
     """run_id and stability ratio of listed runs of one status."""
-    return G.stability_by_status(list_runs(spark, tables_dir, root), status)
+    c = catalog_tables(spark, tables_dir, root)
+    return G.stability_by_status(G.registered_runs(c.runs, c.metrics), status)
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, out_dir: str | None = None,

@@ -1,6 +1,5 @@
 """Catalog ingest, upserts and queries over made-up run folders."""
 
-import duckdb
 from pyspark.sql import functions as F
 
 from helpers import doc_row, meta, metrics, run_docs
@@ -62,17 +61,15 @@ def test_replace_parameters_drops_removed_keys(spark):
     assert [tuple(r) for r in got] == [("r1", "alpha", "0.3"), ("r2", "alpha", "0.2")]
 
 
-def test_aggregate_by_parameter_matches_sql(spark):
-    c = K.ingest(folders(spark))
-    got = G.aggregate_by_parameter(c.metrics, c.parameters).orderBy("position").drop("position")
-    con = duckdb.connect()
-    con.register("metrics", c.metrics.toPandas())
-    con.register("parameters", c.parameters.toPandas())
-    want = con.execute(G.AGGREGATE_BY_PARAMETER_SQL).fetchall()
-    assert len(got.collect()) == len(want)
-    for g, w in zip(got.collect(), want):
-        for a, b in zip(tuple(g), w):
-            assert a == b or (isinstance(a, float) and abs(a - b) < 1e-12), (g, w)
+def test_aggregate_by_parameter(spark):
+    """Made-up runs; the expected rows are worked out by hand."""
+    m = spark.createDataFrame([("a", 1.0, 0.4), ("b", 3.0, 0.6), ("c", None, None), ("d", 9.0, 0.5)],
+                              "run_id string, max_temperature double, stability_ratio double")
+    p = spark.createDataFrame([("a", "nx", "20"), ("b", "nx", "20"), ("c", "nx", "100"), ("d", "nx", "20.0"), ("a", "dt", "None"),
+                               ("a", "L", "1.0"), ("gone", "nx", "20")], "run_id string, param_name string, param_value string")
+    assert sorted(map(tuple, G.aggregate_by_parameter(m, p).collect())) == [
+        (0, "dt", "None", 1, 1.0, 1.0, 1.0, 0.4, 0), (1, "nx", "100", 1, None, None, None, None, 0),
+        (2, "nx", "20", 2, 2.0, 1.0, 3.0, 0.5, 1), (3, "nx", "20.0", 1, 9.0, 9.0, 9.0, 0.5, 0)]
 
 
 def test_top_stable_variants_ties_break_by_run_id(spark):
@@ -81,6 +78,5 @@ def test_top_stable_variants_ties_break_by_run_id(spark):
                               "run_id string, max_temperature double, stability_ratio double, energy_like_metric double")
     p = spark.createDataFrame([("a", "alpha", "0.1")], "run_id string, param_name string, param_value string")
     got = [r.run_id for r in G.top_stable_variants(m, p, 3).orderBy("rank").collect()]
-    assert got[:2] == ["e", "a"] or got[:2] == ["a", "b"]
-    assert "c" not in got
+    assert got == ["e", "a", "b"]  # NaN ranks above every number
     assert G.filter_by_metric(m).filter(F.col("run_id") == "c").count() == 0
