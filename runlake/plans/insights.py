@@ -21,6 +21,7 @@ from runlake.operators import lookups as LK
 from runlake.plans.lookups import chosen_payloads
 from runlake.session import scratch_path
 from runlake.sinks import files as FS
+from runlake.sinks.scratch import stored
 from runlake.sources import run_docs as R
 from runlake.sources.tables import Tables
 
@@ -125,9 +126,13 @@ def insights_markdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_rows(t: Tables) -> DataFrame:
     """Replies for runs with a valid payload, classified, rendered and marked as the report."""
-    prompts = I.build_prompts(valid_payloads(t)).select("run_dir", "system_prompt", "user_prompt")
-    replies = t.model_responses.join(prompts, "run_dir")
-    classified = I.classify_replies(replies)
+    return classified_replies(t, stored(valid_payloads(t), "payloads"))
+
+
+def classified_replies(t: Tables, payloads: DataFrame) -> DataFrame:
+    """``report_rows`` for given valid ``payloads``, a stored table: the checks that make them are
+    planned and run once, apart from those of the replies."""
+    classified = I.classify_replies(t.model_responses.join(payloads.select("run_dir"), "run_dir", "left_semi"))
     rendered = classified.withColumn(
         "markdown", F.when(F.col("status") == I.STATUS_ACCEPTED, I.report_markdown(F.col("doc"))))
     return I.choose_reports(rendered)
@@ -138,14 +143,14 @@ def insight_reports(spark: SparkSession, tables_dir: str, out_dir: str | None =
     rejection list written under ``out_dir``."""
     t = Tables(spark, tables_dir)
     out = out_dir or scratch_path(spark, "reports")
-    prompts = I.build_prompts(valid_payloads(t)).select("run_dir", "system_prompt", "user_prompt")
+    payloads = stored(valid_payloads(t), "payloads")
+    prompts = I.build_prompts(payloads).select("run_dir", "system_prompt", "user_prompt")
     audit = t.model_responses.join(prompts, "run_dir").select(
         "response_id", "run_dir", "run_id", "requested_at", "deployment", "temperature", "system_prompt", "user_prompt")
     audit.write.mode("overwrite").parquet(f"{out}/audit")
-    rows = report_rows(t).drop("system_prompt", "user_prompt")
-    rows.write.mode("overwrite").parquet(f"{out}/replies")
-    stored = spark.read.parquet(f"{out}/replies")
-    reports = stored.filter("is_report").select(
+    classified_replies(t, payloads).write.mode("overwrite").parquet(f"{out}/replies")
+    kept = spark.read.parquet(f"{out}/replies")
+    reports = kept.filter("is_report").select(
         "run_dir", F.regexp_extract("run_dir", r"([^/]*)$", 1).alias("name"),
         F.to_json(F.col("doc")).alias("json"), "markdown")
     files = reports.select(F.concat("run_dir", F.lit("/insights/"), "name", F.lit(".insights.json")).alias("rel"),
@@ -153,9 +158,9 @@ def insight_reports(spark: SparkSession, tables_dir: str, out_dir: str | None =
         reports.select(F.concat("run_dir", F.lit("/insights/"), "name", F.lit(".insights.md")).alias("rel"),
                        F.col("markdown").alias("text")))
     FS.write_named_files(files, f"{out}/files", "rel", "text").count()
-    stored.filter(F.col("status") != I.STATUS_ACCEPTED).select("response_id", "run_dir", "run_id", "status").write.mode(
+    kept.filter(F.col("status") != I.STATUS_ACCEPTED).select("response_id", "run_dir", "run_id", "status").write.mode(
         "overwrite").parquet(f"{out}/rejected")
-    return stored.select("response_id", "run_dir", "run_id", "status", "markdown", "is_report")
+    return kept.select("response_id", "run_dir", "run_id", "status", "markdown", "is_report")
 
 
 def stored_reports(t: Tables) -> DataFrame:
@@ -187,3 +192,9 @@ def run_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     reported = report_rows(t).filter("is_report").select("run_id")
     return LK.run_scorecard(t.lookups, chosen_payloads(t), reported)
+
+
+def stale_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted reports to write again, since their run's metrics changed after the request."""
+    t = Tables(spark, tables_dir)
+    return I.stale_reports(report_rows(t).filter("is_report"), t.run_docs)

@@ -1,5 +1,6 @@
 """Reply classification under the report contract."""
 
+import datetime
 import json
 
 from pyspark.sql import functions as F
@@ -38,3 +39,14 @@ def test_mock_reply_is_accepted_and_markdown_skips_risks(spark):
     assert I.validate_insights(mock).first().status == "accepted"
     md = I.insights_markdown(I.classify_replies(replies(spark))).first().markdown
     assert "- t1" in md and "- n2" in md and "(none)" in md and "0.7" in md
+
+
+def test_stale_reports_compare_contents(spark):
+    # Made-up file versions: changed later, listed again unchanged, first listed later, and changed before.
+    at = lambda minute: datetime.datetime(2025, 1, 1, 0, minute)
+    versions = [("a", 1, "x"), ("a", 9, "y"), ("b", 1, "x"), ("b", 9, "x"), ("c", 9, None), ("d", 1, "x"), ("d", 2, "y")]
+    docs = spark.createDataFrame([(f"results/{d}/metrics.json", "metrics.json", c, at(m)) for d, m, c in versions],
+                                 "path string, file_name string, content string, modified_at timestamp")
+    reports = spark.createDataFrame([(i, f"results/{d}", d, at(5)) for i, d in enumerate("abcd")],
+                                    "response_id bigint, run_dir string, run_id string, requested_at timestamp")
+    assert {(r.run_id, r.changed_at.minute) for r in I.stale_reports(reports, docs).collect()} == {("a", 9), ("c", 9)}
