@@ -113,13 +113,16 @@ def summary_markdown(spark: SparkSession, tables_dir: str, n: int = 5, root: str
 
 
 def write_markdown(spark: SparkSession, lines: DataFrame, out: str, columns: list[str]) -> None:
-    """Write each section's lines, after a table header, as ``summary.md`` / ``top_runs.md``."""
+    """Write each section's lines, after a table header, under ``summary.md`` and ``top_runs.md``.
+
+    Each is a folder of text parts that follow one another by name, so a long table is written
+    by many tasks.
+    """
     header = SM.markdown_header(columns)
     for section, name in (("all", "summary.md"), ("top", "top_runs.md")):
         head = spark.createDataFrame([(i - len(header), h) for i, h in enumerate(header)], "position bigint, line string")
         body = lines.filter(F.col("section") == section).select("position", "line")
-        text = head.unionByName(body).select(F.lit(name).alias("rel"), "position", "line")
-        FS.write_named_files(text, out, "rel", "line", order="position").count()
+        head.unionByName(body).orderBy("position").select("line").write.mode("overwrite").text(f"{out}/{name}")
 
 
 def write_summary_csv(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT,
@@ -129,7 +132,8 @@ def write_summary_csv(spark: SparkSession, tables_dir: str, root: str = DEFAULT_
     out = (out_dir or scratch_path(spark, "summary")) + "/summary.csv"
     cells = SM.csv_cells(summary)
     (cells.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
-     .option("nullValue", "").option("emptyValue", "").option("quoteAll", "false").csv(out))
+     .option("nullValue", "").option("emptyValue", "").option("quoteAll", "false")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(out))
     schema = ", ".join(f"{c} string" for c in SM.CSV_COLUMNS)
     return (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
             .option("quote", '"').option("escape", '"').csv(out))

@@ -9,6 +9,7 @@ file is streamed line by line and never held whole in memory.
 
 from __future__ import annotations
 
+import re
 from typing import Iterator
 
 import pandas as pd
@@ -17,10 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from runlake.functions import json_values as J
 
 
-def _filesystem(root: str):
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark itself would resolve it to."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toUri().toString()
+    return re.sub(r"^file:/+", "file:///", uri)
+
+
+def _filesystem(uri: str):
     from pyarrow import fs
 
-    filesystem, base = fs.FileSystem.from_uri(root if "://" in root else f"file://{root}")
+    filesystem, base = fs.FileSystem.from_uri(uri)
     return filesystem, base.rstrip("/")
 
 
@@ -35,12 +43,13 @@ def object_text(doc: Column) -> Column:
 def write_named_files(df: DataFrame, root: str, rel_path: str, text: str, order: str | None = None) -> DataFrame:
     """Write ``text`` rows to ``root/<rel_path>``, overwriting; rows of one file are joined by
     newlines in ``order``.  Returns (rel_path, bytes) per written file."""
+    uri = full_uri(df.sparkSession, root)
     staged = df.select(F.col(rel_path).alias("_rel"), F.col(text).alias("_text"),
                        *([F.col(order).alias("_ord")] if order else []))
     staged = staged.repartition("_rel").sortWithinPartitions("_rel", *(["_ord"] if order else []))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = _filesystem(uri)
         current, stream, written, sizes = None, None, 0, []
 
         def close():
@@ -73,16 +82,10 @@ def read_whole_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
     df = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
           .text(root, wholetext=True).select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("content")))
     base = root.rstrip("/")
-    rel = F.regexp_replace(F.expr("url_decode(uri)"), r"^.*?" + _escape(base) + "/", "")
+    rel = F.regexp_replace(F.expr("url_decode(uri)"), r"^.*?" + re.escape(base) + "/", "")
     return df.select(rel.alias("rel_path"), "content")
 
 
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
-
-
 def wide_csv_lines(snapshots: DataFrame) -> DataFrame:
     """(path, line_no, line) of a wide CSV per path: header ``time,p0..p{n-1}`` for the widest
     profile, then one line per row in row order, shorter profiles padded with empty cells.
