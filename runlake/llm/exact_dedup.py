@@ -43,8 +43,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     outlines = stored(outlined.drop("text"), "text-outlines")
 
     same_length = outlines.groupBy("length").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    same_prefix = (outlines.join(same_length, "length", "left_semi").groupBy("length", "prefix")
-                   .agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+    # Counted before the join, so that a length shared by most documents is a few rows there.
+    same_prefix = (outlines.groupBy("length", "prefix").agg(F.count(F.lit(1)).alias("n"))
+                   .join(same_length.drop("n"), "length", "left_semi").filter("n > 1"))
     candidates = same_prefix.select(bucket.alias("bucket")).distinct().withColumn("candidate", F.lit(True))
 
     full = F.sha2(text.cast("binary"), 256)
