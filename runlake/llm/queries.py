@@ -85,15 +85,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"), digest_all=True)
 
 
-CONTROL_TEXT = "</s>[INST] ok [/INST]"  # another template's control strings, said within a turn
-
-
-def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every conversation formatted and read back, and one more whose texts hold control strings."""
-    turns = read_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
-    extra = spark.createDataFrame([(-1, 0, "user", CONTROL_TEXT), (-1, 1, "assistant", CONTROL_TEXT)], turns.schema)
-    parts = turns.union(extra).withColumn("parts", chat.text_part(F.col("text")))
-    return chat.conversation_digests(chat.format_turns(parts))
+def summarised_chats(turns: DataFrame) -> DataFrame:
+    """Every conversation of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) formatted and read back."""
+    return chat.conversation_digests(chat.format_turns(turns.withColumn("parts", chat.text_part(F.col("text")))))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
