@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from runlake.functions import json_values as J
 from runlake.schemas import DEFAULT_ROOT, METRIC_NAMES, SYSTEM_KEYS
@@ -103,8 +103,8 @@ def metrics_with_parameters(won: DataFrame, names: list[str]) -> DataFrame:
         "run_id", *METRIC_NAMES, "param_name", J.facet(F.col("v"), "py").alias("param_value"))
 
 
-def ingest(run_docs: DataFrame, root: str = DEFAULT_ROOT) -> IngestResult:
-    """Ingest every folder of one root: outcomes and the runs, parameters and metrics tables."""
+def ingest(run_docs: DataFrame, root: str | None = DEFAULT_ROOT) -> IngestResult:
+    """Ingest every folder of one root, or of all without one: outcomes and the runs, parameters and metrics tables."""
     outcomes = folder_outcomes(parsed_folders(run_docs, root))
     won = winners(outcomes)
     return IngestResult(
@@ -168,3 +168,34 @@ def run_id_collisions(run_docs: DataFrame) -> DataFrame:
     return grouped.join(folders_of, "run_id").select(
         "run_id", "n_folders", "folders", "winner", (F.col("_np") == 1).alias("same_params")
     )
+
+
+def _items(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every value of the three tables as (run_id, item, text, number); metrics are numbers, all others text."""
+    def value(item: str, column: Column, number: bool) -> Column:
+        return F.struct(F.lit(item).alias("item"), (F.lit(None) if number else column).cast("string").alias("text"),
+                        (column if number else F.lit(None)).cast("double").alias("number"))
+
+    runs = tables["runs"]
+    stamp = F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    texts = [value(c, stamp if c == "timestamp" else F.col(c), False) for c in runs.columns if c != "run_id"]
+    numbers = [value(c, F.col(c), True) for c in METRIC_NAMES]
+    parameters = tables["parameters"].select("run_id", F.concat(F.lit("param:"), "param_name").alias("item"),
+                                             F.col("param_value").alias("text"), F.lit(None).cast("double").alias("number"))
+    return runs.select("run_id", F.inline(F.array(*texts))).unionByName(
+        tables["metrics"].select("run_id", F.inline(F.array(*numbers)))).unionByName(parameters)
+
+
+def catalog_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Runs that only ``after`` has, and every value that differs in runs that both have.
+
+    Both are stored catalog versions: the tables ``runs``, ``parameters`` and ``metrics``.
+    """
+    known, now = before["runs"].select("run_id"), after["runs"].select("run_id")
+    empty = [F.lit(None).cast(t).alias(n) for n, t in (("old_text", "string"), ("new_text", "string"), ("old_number", "double"), ("new_number", "double"))]
+    added = now.join(known, "run_id", "left_anti").select("run_id", F.lit("run").alias("item"), F.lit("added").alias("change"), *empty)
+    old, new = (_items(t).withColumnsRenamed({"text": f"{n}_text", "number": f"{n}_number"}) for n, t in (("old", before), ("new", after)))
+    both = old.join(new, ["run_id", "item"], "full").join(known.intersect(now), "run_id", "left_semi")
+    same = F.col("old_text").eqNullSafe(F.col("new_text")) & F.col("old_number").eqNullSafe(F.col("new_number"))
+    return added.unionByName(both.filter(~same).select("run_id", "item", F.lit("changed").alias("change"), "old_text", "new_text",
+                                                        "old_number", "new_number"))

@@ -16,8 +16,10 @@ from runlake.schemas import DEFAULT_ROOT
 from runlake.session import scratch_path
 from runlake.sinks.catalog_store import CatalogStore
 from runlake.sinks.scratch import stored
-from runlake.sources.run_docs import parsed_folders
-from runlake.sources.tables import Tables
+from runlake.sources.folders import SERIES_FILE, read_folders, read_series_files
+from runlake.sources.run_docs import JSON_ARTIFACTS, parsed_folders
+from runlake.sources.series import series_run_dir
+from runlake.sources.tables import Tables, table_path
 
 DEFAULT_CUT = "2026-01-01T00:00:00Z"
 
@@ -163,3 +165,43 @@ def stream_ingest(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT
     metrics = catalog.table("metrics").filter(F.col("root") == root)
     return metrics.select("run_id", "max_temperature", "min_temperature", "mean_temperature", "energy_like_metric",
                           "stability_ratio")
+
+
+def catalog_changes(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT, root: str = DEFAULT_ROOT,
+                    catalog_dir: str | None = None) -> DataFrame:
+    """What an ingest of the files after ``cut`` added to the stored catalog and changed in it."""
+    store = CatalogStore(spark, catalog_dir or scratch_path(spark, "catalog"))
+    store.init()
+    old, new = _old_new(spark, tables_dir, cut, root)
+    store.commit(old, batch=f"{root}:before:{cut}")
+    before = store.read()
+    store.commit(K.merge_batches(store.read_result(), new), batch=f"{root}:all")
+    return K.catalog_changes(before, store.read())
+
+
+def load_run_folders(spark: SparkSession, storage_root: str, tables_out: str | None = None,
+                     catalog_dir: str | None = None) -> DataFrame:
+    """Reads the run folders under ``storage_root`` into tables and loads the catalog from them.
+
+    ``tables_out``, a folder that does not exist yet, then holds ``run_docs`` and ``series_lines``
+    and serves every other job as its input.  Returns one row per run folder.
+    """
+    out = tables_out or scratch_path(spark, "run-tables")
+    read_folders(spark, storage_root).write.parquet(table_path(out, "run_docs"))
+    t = Tables(spark, out)
+    read_series_files(t.run_docs, storage_root).write.parquet(table_path(out, "series_lines"))
+
+    store = CatalogStore(spark, catalog_dir or scratch_path(spark, "catalog"))
+    store.init()
+    loaded = K.ingest(t.run_docs, root=None)
+    store.commit(K.merge_batches(store.read_result(), loaded), batch=out)
+
+    outcomes = stored(loaded.outcomes, "outcomes")
+    winners = outcomes.filter("outcome = 'ingested'").groupBy("run_id").agg(F.max("run_dir").alias("run_dir"))
+    held = winners.join(store.read()["runs"], "run_id", "left_semi").select("run_dir", F.lit(True).alias("held"))
+    files = t.run_docs.groupBy(F.concat("root", F.lit("/"), "dir_name").alias("run_dir")).agg(
+        *[F.bool_or(F.col("file_name") == n).alias(f"has_{n.split('.')[0]}") for n in (*JSON_ARTIFACTS, SERIES_FILE)])
+    lengths = t.series_lines.groupBy(series_run_dir(F.col("path")).alias("run_dir")).agg(F.count(F.lit(1)).alias("n_lines"))
+    return files.join(lengths, "run_dir", "left").join(outcomes, "run_dir").join(held, "run_dir", "left").select(
+        "run_dir", "has_metadata", "has_metrics", "has_timeseries", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), "outcome", "run_id",
+        F.coalesce("held", F.lit(False)).alias("in_catalog"))

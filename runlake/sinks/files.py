@@ -25,7 +25,8 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return re.sub(r"^file:/+", "file:///", uri)
 
 
-def _filesystem(uri: str):
+def open_filesystem(uri: str):
+    """Arrow's filesystem for a full URI, and the path within it."""
     from pyarrow import fs
 
     filesystem, base = fs.FileSystem.from_uri(uri)
@@ -49,7 +50,7 @@ def write_named_files(df: DataFrame, root: str, rel_path: str, text: str, order:
     staged = staged.repartition("_rel").sortWithinPartitions("_rel", *(["_ord"] if order else []))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(uri)
+        filesystem, base = open_filesystem(uri)
         current, stream, written, sizes = None, None, 0, []
 
         def close():
