@@ -224,3 +224,8 @@ def write_snapshots_wide(spark: SparkSession, tables_dir: str, out_dir: str | No
     FS.write_named_files(lines, out, "path", "line", order="line_no").count()
     back = read_lines(spark, out, "timeseries.csv").select(F.col("rel_path").alias("path"), "line_no", "line")
     return S.read_snapshots(back)
+
+
+def physics_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's whole time series checked for decay, negative temperatures and warm ends."""
+    return M.physics_audit(read_snapshots(spark, tables_dir))
