@@ -92,6 +92,16 @@ def metrics_rows(won: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     return won.select(*(id_cols or ["run_id"]), *[metric_value("metrics_doc", m) for m in METRIC_NAMES])
 
 
+def whole_rows(won: DataFrame, parameters: tuple[str, ...] = ()) -> DataFrame:
+    """Registry, metrics and the named parameters of each run in one row, read in one pass.
+
+    All three tables come from the same winning folder, so nothing has to be joined.
+    """
+    texts = [J.facet(F.col("meta_doc")[name], "py").alias(name) for name in parameters]
+    values = [metric_value("metrics_doc", m) for m in METRIC_NAMES]
+    return runs_rows(won.withColumns({"_docs": F.struct(*values, *texts)}), ["run_id", "_docs"]).select("*", "_docs.*").drop("_docs")
+
+
 def metrics_with_parameters(won: DataFrame, names: list[str]) -> DataFrame:
     """The inner join of the metrics and parameters tables restricted to ``names``, built
     in one pass over the winning folders: both tables come from the same winner row, so no

@@ -54,7 +54,12 @@ def registered_runs(runs: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def list_runs(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """``registered_runs`` newest first (NULL times last, ties by run_id)."""
-    ordered = with_position(registered_runs(runs, metrics), [F.col("timestamp").desc_nulls_last(), F.col("run_id").asc()])
+    return newest_first(registered_runs(runs, metrics))
+
+
+def newest_first(registered: DataFrame) -> DataFrame:
+    shown = registered.select("run_id", "timestamp", "status", "max_temperature", "stability_ratio")
+    ordered = with_position(shown, [F.col("timestamp").desc_nulls_last(), F.col("run_id").asc()])
     return ordered.select("position", "run_id", "timestamp", "status", "max_temperature", "stability_ratio")
 
 
@@ -73,14 +78,18 @@ def top_stable_variants(metrics: DataFrame, parameters: DataFrame, n: int = 10)
 
     The limit is applied before the parameters are attached, so only n runs are joined.
     """
-    stable = metrics.filter(compare(F.col("stability_ratio"), "<=", STABILITY_LIMIT))
-    best = top_n(stable, [F.col("max_temperature").desc_nulls_last(), F.col("run_id").asc()], n)
+    best = hottest_stable(metrics, n)
     wide = pivot_parameters(best, parameters.join(best.select("run_id"), "run_id", "left_semi"))
     return best.select("rank", "run_id").join(wide, "run_id").select(
         "rank", "run_id", "max_temperature", "stability_ratio", "alpha", "nx", "energy_like_metric"
     )
 
 
+def hottest_stable(metrics: DataFrame, n: int) -> DataFrame:
+    stable = metrics.filter(compare(F.col("stability_ratio"), "<=", STABILITY_LIMIT))
+    return top_n(stable, [F.col("max_temperature").desc_nulls_last(), F.col("run_id").asc()], n)
+
+
 def filter_by_parameter(parameters: DataFrame, name: str = "alpha", op: str = ">", threshold: float = 0.05) -> DataFrame:
     """Runs whose named parameter, read as a number, passes ``op threshold``."""
     value = text_to_float(F.col("param_value"))

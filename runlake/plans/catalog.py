@@ -103,16 +103,21 @@ def aggregate_by_parameter(spark: SparkSession, tables_dir: str, root: str = DEF
     return G.aggregate_joined(joined)
 
 
+def registered_runs(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, parameters: tuple[str, ...] = ()) -> DataFrame:
+    """One row per registered run with its metrics and the named parameters."""
+    outcomes = K.folder_outcomes(parsed_folders(Tables(spark, tables_dir).run_docs, root))
+    return K.whole_rows(K.winners(outcomes), parameters)
+
+
 def list_runs(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """Registered runs newest first with peak temperature and stability ratio."""
-    c = catalog_tables(spark, tables_dir, root)
-    return G.list_runs(c.runs, c.metrics)
+    return G.newest_first(registered_runs(spark, tables_dir, root))
 
 
 def run_counts(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """Folders per ingest outcome and the number of listed runs."""
     c = catalog_tables(spark, tables_dir, root)
-    return G.run_counts(c.outcomes, G.registered_runs(c.runs, c.metrics))
+    return G.run_counts(c.outcomes, c.runs)
 
 
 def get_run(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
@@ -129,8 +134,8 @@ def pivot_parameters(spark: SparkSession, tables_dir: str, root: str = DEFAULT_R
 
 def top_stable_variants(spark: SparkSession, tables_dir: str, n: int = 10, root: str = DEFAULT_ROOT) -> DataFrame:
     """The ten stable runs with the highest peak temperature."""
-    c = catalog_tables(spark, tables_dir, root)
-    return G.top_stable_variants(c.metrics, c.parameters, n)
+    best = G.hottest_stable(registered_runs(spark, tables_dir, root, ("alpha", "nx")), n)
+    return best.select("rank", "run_id", "max_temperature", "stability_ratio", "alpha", "nx", "energy_like_metric")
 
 
 def filter_by_parameter(spark: SparkSession, tables_dir: str, name: str = "alpha", op: str = ">",
@@ -148,8 +153,7 @@ def filter_by_metric(spark: SparkSession, tables_dir: str, metric: str = "stabil
 def stability_by_status(spark: SparkSession, tables_dir: str, status: str = "SUCCESS",
                         root: str = DEFAULT_ROOT) -> DataFrame:
     """run_id and stability ratio of listed runs of one status."""
-    c = catalog_tables(spark, tables_dir, root)
-    return G.stability_by_status(G.registered_runs(c.runs, c.metrics), status)
+    return G.stability_by_status(registered_runs(spark, tables_dir, root), status)
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, out_dir: str | None = None,
