@@ -1,6 +1,5 @@
 """Summaries, payloads and lookups of made-up runs against values worked out by hand."""
 
-
 import pytest
 
 from helpers import doc_row, meta, metrics, run_docs
