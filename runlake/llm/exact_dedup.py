@@ -55,9 +55,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             (full if digest_all else F.when(F.col("candidate"), full)).alias("text_sha256")),
         "text-hashes")
 
-    groups = (hashed.filter("candidate").groupBy("length", "text_sha256")
-              .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).filter("group_size > 1"))
-    # Only real groups are joined back; a group holding most rows is split by the adaptive join.
+    # Only real groups are joined back.  Written first, they leave the join free to split the
+    # rows of a group that holds most of them.
+    groups = stored(
+        hashed.filter("candidate").groupBy("length", "text_sha256")
+        .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).filter("group_size > 1"), "copies")
     answered = hashed.join(groups, ["length", "text_sha256"], "left")
     keep = F.coalesce("keep_id", "id")
     return answered.select(
