@@ -7,9 +7,10 @@ file's byte length is the sum of its pieces plus the newlines between them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from runlake.sources.run_docs import current_docs, metadata_run_id, parsed_folders
+from runlake.sources.run_docs import METADATA, METRICS, current_docs, metadata_run_id, parsed_folders, read_run_json
+from runlake.sources.series import final_snapshot
 
 ARCHIVE_SCHEMA = "run_id string, rel_path string, run_dir string, piece_no bigint, text string"
 SERIES_FILE = "timeseries.csv"
@@ -44,10 +45,10 @@ def archive_pieces(run_docs: DataFrame, series_lines: DataFrame) -> DataFrame:
         "run_id", "rel_path", "run_dir", "piece_no", "text")
 
 
-def replace_files(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Archive after storing ``new``: its (run_id, rel_path) keys replace the old pieces."""
-    keys = new.select("run_id", "rel_path").distinct()
-    return old.join(keys, ["run_id", "rel_path"], "left_anti").unionByName(new)
+def current_pieces(pieces: DataFrame) -> DataFrame:
+    """Of all pieces ever archived, with the batch number ``v``, those of each file's newest copy."""
+    newest = pieces.groupBy("run_id", "rel_path").agg(F.max("v").alias("v"))
+    return pieces.join(newest, ["run_id", "rel_path", "v"], "left_semi").drop("v")
 
 
 def file_sizes(archive: DataFrame) -> DataFrame:
@@ -56,11 +57,16 @@ def file_sizes(archive: DataFrame) -> DataFrame:
         (F.sum(F.octet_length("text")) + F.count(F.lit(1)) - 1).cast("bigint").alias("size_bytes"))
 
 
+def requested_ids(lookups: DataFrame) -> DataFrame:
+    """Distinct ids that requests of kind ``run`` name, without surrounding white space."""
+    return lookups.filter((F.col("kind") == "run") & F.col("run_id").isNotNull()).select(
+        F.regexp_replace("run_id", r"^\s+|\s+$", "").alias("run_id")).distinct()
+
+
 def restore_summary(archive: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per requested run id: whether the archive holds files for it, how many, and whether
     the time series is among them."""
-    ids = lookups.filter((F.col("kind") == "run") & F.col("run_id").isNotNull()).select(
-        F.regexp_replace("run_id", r"^\s+|\s+$", "").alias("run_id")).distinct()
+    ids = requested_ids(lookups)
     files = archive.join(ids, "run_id", "left_semi").select("run_id", "rel_path").distinct().groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_files"), F.bool_or(F.col("rel_path") == SERIES_FILE).alias("has_series"))
     joined = ids.join(files, "run_id", "left")
@@ -69,7 +75,32 @@ def restore_summary(archive: DataFrame, lookups: DataFrame) -> DataFrame:
                          F.coalesce("has_series", F.lit(False)).alias("has_series"))
 
 
-def restored_files(archive: DataFrame, run_ids: DataFrame) -> DataFrame:
-    """(run_id, rel_path, piece_no, text) of all archived files of the given runs, ready for
-    the JSON and time-series readers."""
-    return archive.join(run_ids.select("run_id").distinct(), "run_id", "left_semi")
+def folder_of(run_id: Column) -> Column:
+    """A folder name for any run id: the id itself, but for characters that would lead elsewhere."""
+    name = F.replace(F.replace(run_id, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+    return F.when(name.isin(".", ".."), F.replace(name, F.lit("."), F.lit("%2E"))).otherwise(name)
+
+
+def run_id_of(folder: Column) -> Column:
+    """The run id that ``folder_of`` turned into a folder name."""
+    return F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+
+
+def restored_pieces(archive: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """(path, piece_no, text) of all archived files of the given runs; the path is ``restored/run/file``."""
+    wanted = archive.join(run_ids.select("run_id").distinct(), "run_id", "left_semi")
+    return wanted.select(F.concat(F.lit("restored/"), folder_of(F.col("run_id")), F.lit("/"), "rel_path").alias("path"), "piece_no", "text")
+
+
+def run_contents(listing: DataFrame, series_lines: DataFrame) -> DataFrame:
+    """Per run folder of restored files: metadata and metrics as text maps, and the last saved profile."""
+    documents = read_run_json(listing)
+    maps = [F.first(F.when(F.col("file_name") == name, F.col("fields")), ignorenulls=True).alias(column)
+            for name, column in ((METADATA, "metadata"), (METRICS, "metrics"))]
+    profiles = final_snapshot(series_lines).select(
+        F.regexp_extract("path", r"^[^/]+/(.*)/[^/]+$", 1).alias("dir_name"), (F.col("row_no") + 1).alias("n_profiles"),
+        F.col("time").alias("final_time"), F.col("u").alias("final_profile"))
+    runs = listing.select("dir_name").distinct()
+    return runs.join(documents.groupBy("dir_name").agg(*maps), "dir_name", "left").join(profiles, "dir_name", "left").select(
+        run_id_of(F.col("dir_name")).alias("run_id"), "metadata", "metrics", F.coalesce("n_profiles", F.lit(0)).cast("bigint").alias("n_profiles"),
+        "final_time", "final_profile")

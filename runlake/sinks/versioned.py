@@ -1,4 +1,4 @@
-"""A Parquet table replaced as a whole by committed versions.
+"""A Parquet table of committed versions: the newest one replaces the others or adds to them.
 
 Each write goes to a new version folder and becomes current only when its commit marker is
 appended, so readers never see a half-written table and a job stopped mid-write leaves the
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -41,6 +41,13 @@ class VersionedTable:
             return self.spark.createDataFrame([], empty_schema)
         return self.spark.read.parquet(f"{self.path}/v={version}")
 
+    def read_all(self, empty_schema) -> DataFrame:
+        """The rows of every committed version, with its number ``v``."""
+        versions = [v for v, _ in self.commits()]
+        if not versions:
+            return self.spark.createDataFrame([], empty_schema).withColumn("v", F.lit(0))
+        return self.spark.read.option("basePath", self.path).parquet(*[f"{self.path}/v={v}" for v in versions])
+
     def commit(self, df: DataFrame, batch: str, sort_keys: list[str] | None = None) -> int:
         latest = self.latest()
         version = 0 if latest is None else latest + 1
