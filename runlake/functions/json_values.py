@@ -11,6 +11,8 @@ two stay apart.
 all of it is evaluated in the JVM.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, functions as F
 
 from runlake.functions.bind import let
@@ -71,6 +73,13 @@ def json_quote(s: Column) -> Column:
     return F.concat(F.lit('"'), F.when(s.rlike(r'[^ -~]|["\\]'), escaped).otherwise(s), F.lit('"'))
 
 
+def struct_json(value: Column, doubles: Iterable[str]) -> Column:
+    """JSON text of a struct, nulls kept; NaN and infinities of the fields named ``doubles`` are
+    bare names, as Python writes them, and not texts."""
+    text = F.to_json(value, {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, f'"({"|".join(doubles)})":"(NaN|-?Infinity)"', '"$1":$2')
+
+
 FACETS = ("kind", "text", "py", "flt", "int", "num", "lit")
 
 

@@ -151,7 +151,8 @@ def payload_variant(payload: DataFrame) -> Column:
 
 def payload_json(payload: DataFrame) -> Column:
     """Compact payload JSON with keys in contract order; JSON nulls are kept."""
-    return F.to_json(F.struct("run_id", *PAYLOAD_SECTIONS), {"ignoreNullFields": "false"})
+    doubles = {f.name for s in PAYLOAD_SECTIONS for f in payload.schema[s].dataType if f.dataType.typeName() == "double"}
+    return J.struct_json(F.struct("run_id", *PAYLOAD_SECTIONS), sorted(doubles))
 
 
 def json_type(v: Column) -> Column:

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from runlake.functions import json_values as J
 from runlake.operators import contracts as C
 from runlake.operators import metrics as M
 from runlake.operators import summary as SM
 from runlake.schemas import DEFAULT_ROOT, METRIC_NAMES
 from runlake.session import scratch_path
 from runlake.sinks import files as FS
+from runlake.sinks.scratch import stored
 from runlake.sources import run_docs as R
 from runlake.sources import series as S
 from runlake.sources.tables import Tables
@@ -69,12 +71,12 @@ def recompute_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None
     checkpoint folder) as ``<root>/<dir_name>/metrics.json``.
     """
     t = Tables(spark, tables_dir)
-    result = M.recompute_metrics(t.run_docs, t.series_lines)
+    result = stored(M.recompute_metrics(t.run_docs, t.series_lines), "recomputed-metrics")
     out = out_dir or scratch_path(spark, "recomputed")
     ok = result.filter(F.col("error").isNull())
     docs = ok.select(
         F.concat("run_dir", F.lit("/metrics.json")).alias("rel"),
-        F.to_json(F.struct(*METRIC_NAMES), {"ignoreNullFields": "false", "allowNonNumericNumbers": "true"}).alias("text"),
+        J.struct_json(F.struct(*METRIC_NAMES), METRIC_NAMES).alias("text"),
     )
     FS.write_named_files(docs, out, "rel", "text").count()
     return result
@@ -83,8 +85,8 @@ def recompute_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None
 def metrics_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs whose stored metrics disagree with metrics recomputed from their series."""
     t = Tables(spark, tables_dir)
-    stored = R.parsed_folders(t.run_docs).filter("metrics_ok").select("run_dir", "metrics_doc")
-    return M.metrics_drift(stored, M.recompute_metrics(t.run_docs, t.series_lines))
+    saved = R.parsed_folders(t.run_docs).filter("metrics_ok").select("run_dir", "metrics_doc")
+    return M.metrics_drift(saved, M.recompute_metrics(t.run_docs, t.series_lines))
 
 
 def flatten_runs(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:

@@ -44,18 +44,18 @@ def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.build_prompts(valid_payloads(Tables(spark, tables_dir)))
 
 
-def write_audit(spark: SparkSession, prompts: DataFrame, out: str, clock: str, deployment: str,
-                mock: bool) -> DataFrame:
-    audit = I.prompt_audit(prompts, clock, deployment, mock)
-    audit.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def write_audit(prompts: DataFrame, out: str, clock: str, deployment: str, mock: bool) -> DataFrame:
+    """Adds the calls planned for ``prompts`` to the audit and returns them; earlier entries stay."""
+    planned = stored(I.prompt_audit(prompts, clock, deployment, mock), "planned-calls")
+    planned.write.mode("append").parquet(out)
+    return planned
 
 
 def prompt_audit(spark: SparkSession, tables_dir: str, clock: str | None = None,
                  deployment: str = DEFAULT_DEPLOYMENT, mock: bool = False, out_dir: str | None = None) -> DataFrame:
     """Write the audit of every planned call (before any call) and return it read back."""
     out = (out_dir or scratch_path(spark, "insights")) + "/audit"
-    return write_audit(spark, build_prompts(spark, tables_dir), out, clock or _now(), deployment, mock)
+    return write_audit(build_prompts(spark, tables_dir), out, clock or _now(), deployment, mock)
 
 
 def mock_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,32 +85,36 @@ def _call_model(client_factory: Callable[[], Client]):
 
 def generate_insights(spark: SparkSession, tables_dir: str, client_factory: Callable[[], Client] | None = None,
                       deployment: str = DEFAULT_DEPLOYMENT, clock: str | None = None,
-                      out_dir: str | None = None, calls_per_task: int = 64) -> DataFrame:
+                      out_dir: str | None = None, calls_per_task: int = 64, commits: int = 20) -> DataFrame:
     """One model call per valid run, keeping the raw reply or the call error.
 
     ``client_factory`` builds, once per task, a callable ``(system, user, temperature) ->
     reply``.  Without one, replies come from the offline mock and no call is made.  Replies
-    already stored under ``out_dir`` are not requested again.
+    already stored under ``out_dir`` are not requested again.  They are stored in ``commits``
+    steps, so that a job that fails repeats the calls of one step at most.
     """
     out = out_dir or scratch_path(spark, "insights")
     mock = client_factory is None
-    audit = write_audit(spark, build_prompts(spark, tables_dir), f"{out}/audit", clock or _now(), deployment, mock)
+    prompts = stored(build_prompts(spark, tables_dir), "prompts")  # checked apart from the join below
     try:
         done = spark.read.parquet(f"{out}/replies").select("run_dir")
-        todo = audit.join(done, "run_dir", "left_anti")
-    except AnalysisException:
-        todo = audit
-    planned = todo.select("run_dir", "run_id", "system_prompt", "user_prompt",
+        prompts = prompts.join(done, "run_dir", "left_anti")
+    except AnalysisException:  # no reply is stored yet
+        pass
+    audit = write_audit(prompts, f"{out}/audit", clock or _now(), deployment, mock)
+    planned = audit.select("run_dir", "run_id", "system_prompt", "user_prompt",
                           F.col("model_config.temperature").alias("temperature"),
                           F.col("model_config.deployment").alias("deployment"))
     if mock:
-        replies = planned.select("run_dir", "run_id", "deployment", I.mock_response(F.col("run_id")).alias("response"),
-                                 F.lit(None).cast("string").alias("error"))
+        planned.select("run_dir", "run_id", "deployment", I.mock_response(F.col("run_id")).alias("response"),
+                       F.lit(None).cast("string").alias("error")).write.mode("append").parquet(f"{out}/replies")
     else:
-        n = max(1, planned.count() // calls_per_task)
-        replies = planned.repartition(n, "run_dir").mapInPandas(
-            _call_model(client_factory), "run_dir string, run_id string, deployment string, response string, error string")
-    replies.write.mode("append").parquet(f"{out}/replies")
+        tasks = max(1, planned.count() // (calls_per_task * commits))
+        for step in range(commits):
+            due = planned.filter(F.pmod(F.xxhash64("run_dir"), F.lit(commits)) == step)
+            due.repartition(tasks, "run_dir").mapInPandas(
+                _call_model(client_factory), "run_dir string, run_id string, deployment string, response string, error string",
+            ).write.mode("append").parquet(f"{out}/replies")
     return spark.read.parquet(f"{out}/replies")
 
 
@@ -191,7 +195,7 @@ def run_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A scorecard per metrics request with a valid run, noting whether a report exists."""
     t = Tables(spark, tables_dir)
     reported = report_rows(t).filter("is_report").select("run_id")
-    return LK.run_scorecard(t.lookups, chosen_payloads(t), reported)
+    return LK.run_scorecard(t.lookups, chosen_payloads(t, "metrics"), reported)
 
 
 def stale_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

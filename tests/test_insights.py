@@ -5,7 +5,9 @@ import json
 
 from pyspark.sql import functions as F
 
+from helpers import doc_row, meta, metrics, run_docs
 from runlake.operators import insights as I
+from runlake.plans import insights
 
 GOOD = {"executive_summary": "ok", "best_variant": {"run_id": None, "reason": "r", "key_metrics": {"a": 1, "b": 0.5}},
         "tradeoffs": ["t1"], "anomalies_or_risks": [], "recommended_next_experiments": ["n1", "n2"],
@@ -50,3 +52,22 @@ def test_stale_reports_compare_contents(spark):
     reports = spark.createDataFrame([(i, f"results/{d}", d, at(5)) for i, d in enumerate("abcd")],
                                     "response_id bigint, run_dir string, run_id string, requested_at timestamp")
     assert {(r.run_id, r.changed_at.minute) for r in I.stale_reports(reports, docs).collect()} == {("a", 9), ("c", 9)}
+
+
+def test_model_calls_are_audited_and_made_once_per_run(spark, tmp_path):
+    def client():  # made-up model that fails for one run
+        def reply(system, user, temperature):
+            if '"bad"' in user:
+                raise TimeoutError("no answer")
+            return "reply"
+        return reply
+
+    rows = [doc_row("results", d, f"{n}.json", doc) for d in ("a", "bad", "c") for n, doc in (("metadata", meta(d)), ("metrics", metrics()))]
+    run_docs(spark, rows[:4]).write.parquet(f"{tmp_path}/1/run_docs.parquet")
+    run_docs(spark, rows).write.parquet(f"{tmp_path}/2/run_docs.parquet")
+    for step, known in (("1", 2), ("2", 3)):
+        got = insights.generate_insights(spark, f"{tmp_path}/{step}", client, clock=step, out_dir=f"{tmp_path}/out", commits=2).collect()
+        assert len(got) == known
+    assert {(r.run_id, r.response, r.error) for r in got} == {("a", "reply", None), ("bad", None, "TimeoutError: no answer"), ("c", "reply", None)}
+    audit = spark.read.parquet(f"{tmp_path}/out/audit").collect()
+    assert {(r.run_id, r.timestamp) for r in audit} == {("a", "1"), ("bad", "1"), ("c", "2")} and len(audit) == 3

@@ -1,12 +1,17 @@
 """Summaries, payloads and lookups of made-up runs against values worked out by hand."""
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import doc_row, meta, metrics, run_docs
+from runlake.functions import json_values as J
 from runlake.operators import contracts as C
 from runlake.operators import lookups as LK
 from runlake.operators import metrics as M
 from runlake.operators import summary as SM
+from runlake.plans import lookups
 
 
 def folder(name, meta_doc, metrics_doc, root="results"):
@@ -43,3 +48,25 @@ def test_comparisons_with_nan_decide_nothing(spark):
     texts = {(r.request_id, r.metric): r.delta_text for r in LK.compare_deltas(pairs).collect()}
     assert texts[2, "max_temperature"] == "-0.5000" and texts[2, "mean_temperature"] == "NaN"
     assert texts[1, "max_temperature"] == "0.0000"
+
+
+def test_numbers_without_a_value_are_no_texts(spark):
+    row = spark.createDataFrame([(float("nan"), float("-inf"), None, 'NaN', '"a":"NaN"')], "a double, b double, c double, t string, u string")
+    text = row.select(J.struct_json(F.struct("*"), ["a", "b", "c"])).first()[0]
+    assert text == r'{"a":NaN,"b":-Infinity,"c":null,"t":"NaN","u":"\"a\":\"NaN\""}'
+
+
+def test_lookups_read_only_the_requested_folders(spark, tmp_path):
+    docs = (folder("a", meta("a"), metrics(mx=1.0)) + folder("a", meta("copy"), metrics(mx=9.0), root="results_ci") + folder("b", "{", metrics())
+            + folder("c", meta("c"), metrics(ratio=0.2)) + folder("never asked", meta("n"), metrics()))
+    series = [("results_smoke/only series/timeseries.csv", 0, "time,p0")]
+    asked = [(1, "metrics", "a", None), (2, "metrics", "b", None), (3, "metrics", "nowhere", None), (4, "metrics", None, None),
+             (5, "metrics", "only series", None), (6, "compare", "a", "c"), (7, "compare", "a", "b"), (8, "compare", None, "a")]
+    for name, table in {"run_docs": run_docs(spark, docs), "series_lines": spark.createDataFrame(series, "path string, line_no bigint, line string"),
+                        "lookups": spark.createDataFrame(asked, "request_id bigint, kind string, run_id string, other_run_id string")}.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    answers = {r.request_id: r for r in lookups.lookup_metrics(spark, str(tmp_path)).collect()}
+    assert {i: (r.status, r.root) for i, r in answers.items()} == {
+        1: ("ok", "results"), 2: ("invalid", "results"), 3: ("not_found", None), 4: ("not_found", None), 5: ("invalid", "results_smoke")}
+    assert json.loads(answers[1].payload_json)["performance_metrics"]["max_temperature"] == 1.0
+    assert [(r.request_id, r.verdict) for r in lookups.compare_decision(spark, str(tmp_path)).collect()] == [(6, "more_stable")]

@@ -118,3 +118,11 @@ def test_a_later_archive_batch_replaces_only_its_own_files(spark, tmp_path):
         write_table(spark.createDataFrame([], "path string, line_no bigint, line string"), folder, "series_lines")
         sizes = archive.archive_runs(spark, str(folder), str(tmp_path / "archive"), batch=str(number))
     assert {tuple(r) for r in sizes.collect()} == {("a", "metadata.json", 2), ("a", "notes.txt", 10)}
+
+
+def test_a_large_sweep_is_expanded_in_ranges(spark):
+    axes = spark.createDataFrame([(7, 0, "a", [str(i) for i in range(250)]), (7, 1, "b", [str(i) for i in range(101)])],
+                                 "sweep_id bigint, axis_no int, param_name string, vals array<string>")
+    grid = G.parameter_grid(axes, spark.createDataFrame([], "sweep_id bigint, param_name string, value_json string"))
+    rows = {r.combo_no: r.params for r in grid.collect()}
+    assert len(rows) == 250 * 101 and all(p == {"a": str(n // 101), "b": str(n % 101)} for n, p in rows.items())
