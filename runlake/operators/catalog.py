@@ -115,7 +115,11 @@ def metrics_with_parameters(won: DataFrame, names: list[str]) -> DataFrame:
 
 def ingest(run_docs: DataFrame, root: str | None = DEFAULT_ROOT) -> IngestResult:
     """Ingest every folder of one root, or of all without one: outcomes and the runs, parameters and metrics tables."""
-    outcomes = folder_outcomes(parsed_folders(run_docs, root))
+    return ingest_outcomes(folder_outcomes(parsed_folders(run_docs, root)))
+
+
+def ingest_outcomes(outcomes: DataFrame) -> IngestResult:
+    """The tables that ``folder_outcomes`` give; a job that writes all of them stores the outcomes first."""
     won = winners(outcomes)
     return IngestResult(
         outcomes=outcomes.select("run_dir", "run_id", "outcome", "error"),

@@ -28,10 +28,15 @@ def catalog_tables(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROO
     return K.ingest(Tables(spark, tables_dir).run_docs, root)
 
 
+def parsed_once(run_docs: DataFrame, root: str | None) -> K.IngestResult:
+    """The tables of a batch for jobs that write them: its files are parsed once and stored."""
+    return K.ingest_outcomes(stored(K.folder_outcomes(parsed_folders(run_docs, root)), "folder-outcomes"))
+
+
 def ingest_batch(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT,
                  catalog_dir: str | None = None) -> DataFrame:
     """Load every folder of a root into a committed catalog version; one outcome per folder."""
-    result = catalog_tables(spark, tables_dir, root)
+    result = parsed_once(Tables(spark, tables_dir).run_docs, root)
     store = CatalogStore(spark, catalog_dir or scratch_path(spark, "catalog"))
     store.init()
     store.commit(K.merge_batches(store.read_result(), result), batch=f"{root}:all")
@@ -55,13 +60,13 @@ def incremental_ingest(spark: SparkSession, tables_dir: str, root: str = DEFAULT
     for name, batch_docs in ((f"{root}:before:{cut}", _before(docs, cut)), (f"{root}:all", docs)):
         if store.has_batch(name):
             continue
-        store.commit(K.merge_batches(store.read_result(), K.ingest(batch_docs, root)), batch=name)
+        store.commit(K.merge_batches(store.read_result(), parsed_once(batch_docs, root)), batch=name)
     return store.read()["metrics"]
 
 
 def _old_new(spark: SparkSession, tables_dir: str, cut: str, root: str) -> tuple[K.IngestResult, K.IngestResult]:
     docs = Tables(spark, tables_dir).run_docs
-    return K.ingest(_before(docs, cut), root), K.ingest(docs, root)
+    return parsed_once(_before(docs, cut), root), parsed_once(docs, root)
 
 
 def upsert_runs(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT, root: str = DEFAULT_ROOT) -> DataFrame:
@@ -197,7 +202,7 @@ def load_run_folders(spark: SparkSession, storage_root: str, tables_out: str | N
 
     store = CatalogStore(spark, catalog_dir or scratch_path(spark, "catalog"))
     store.init()
-    loaded = K.ingest(t.run_docs, root=None)
+    loaded = parsed_once(t.run_docs, root=None)
     store.commit(K.merge_batches(store.read_result(), loaded), batch=out)
 
     outcomes = stored(loaded.outcomes, "outcomes")
