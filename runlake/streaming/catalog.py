@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from runlake.operators import catalog as K
 from runlake.schemas import METRICS_SCHEMA, PARAMETERS_SCHEMA, RUN_DOCS_SCHEMA, RUNS_SCHEMA
 from runlake.sources.run_docs import current_docs, parsed_folders
+from runlake.sinks.scratch import stored
 from runlake.sinks.versioned import VersionedTable
 
 DOC_COLUMNS = RUN_DOCS_SCHEMA.fieldNames()
@@ -62,11 +63,12 @@ class StreamingCatalog:
         old_docs, old_ids = self.docs(), self.folder_ids()
         touched_paths = batch.select("path").distinct()
         merged = old_docs.join(touched_paths, "path", "left_semi").unionByName(batch)
-        docs = old_docs.join(touched_paths, "path", "left_anti").unionByName(current_docs(merged).select(*DOC_COLUMNS))
+        # Each step is stored before the next one joins it, so that files are parsed once and plans stay small.
+        docs = stored(old_docs.join(touched_paths, "path", "left_anti").unionByName(current_docs(merged).select(*DOC_COLUMNS)), "stream-docs")
 
         touched = batch.select("root", "dir_name").distinct()
         outcomes = K.folder_outcomes(parsed_folders(docs.join(touched, ["root", "dir_name"], "left_semi")))
-        new_ids = outcomes.select("root", "dir_name", "run_id", "outcome")
+        new_ids = stored(outcomes.select("root", "dir_name", "run_id", "outcome"), "stream-folder-ids")
         ids = old_ids.join(touched, ["root", "dir_name"], "left_anti").unionByName(new_ids)
         affected = (old_ids.join(touched, ["root", "dir_name"], "left_semi").select("root", "run_id")
                     .unionByName(new_ids.select("root", "run_id")).filter(F.col("run_id").isNotNull()).distinct())
@@ -74,7 +76,7 @@ class StreamingCatalog:
         claimants = ids.filter(F.col("outcome") == "ingested").join(affected, ["root", "run_id"], "left_semi")
         decided = K.folder_outcomes(parsed_folders(docs.join(claimants.select("root", "dir_name"),
                                                              ["root", "dir_name"], "left_semi")))
-        won = winners_by_root(decided)
+        won = stored(winners_by_root(decided), "stream-winners")
         keys = ["root", "run_id"]
         fresh = {"runs": K.runs_rows(won, keys), "parameters": K.parameter_rows(won, keys),
                  "metrics": K.metrics_rows(won, keys)}
