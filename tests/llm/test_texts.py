@@ -40,13 +40,24 @@ def test_pattern_spans_equal_plain_patterns():
 # Invented mentions in spellings that no pattern covers, and numbers that are no personal data.
 @pytest.mark.parametrize(("text", "kind"), [
     ("please call (312) 555-0187 tomorrow", "phone"), ("send it to max.roe [at] post8.example.com now", "email"),
+    ("write to k.lee [at] post.example.net today", "email"), ("ask jo.bell(AT)example.com about it", "email"),
     ("paid with 4012.8888.8888.1881 then", "card"), ("in 2031 there were 48210 of them", None),
-    ('token = "5be64439e3e49cf46b2d7c90f3602a3d0b907fe1"', None), ("no numbers at all", None)])
+    ('token = "5be64439e3e49cf46b2d7c90f3602a3d0b907fe1"', None), ("no numbers at all", None),
+    ("we are open [at] night. No calls", None)])
 def test_field_adds_other_spellings_only(field, text, kind):
     spans = pii.search_texts([text], field)[0]
     assert [(s[0], s[3]) for s in spans] == ([(kind, False)] if kind else [])
 
 
+def test_field_finds_whole_addresses_at_any_distance_from_a_digit(field):
+    address = "k.lee [at] post.example.net"  # invented, like the long one
+    for gap in range(70):
+        for text in (f"7 {'x' * gap} {address} today", f"Write to {address} {'x' * gap} 7"):
+            assert [text[s[1]:s[2]] for s in pii.search_texts([text], field)[0]] == [address], text
+    long = f"{'anna.' * 15}lee [at] {'post.' * 15}example.net"
+    assert pii.passages(f"to {long} now") == [(3, 3 + len(long))]
+
+
 def test_personal_data_of_odd_texts(spark, field, odd_docs, no_docs):
     found = {r.doc_id: r.spans for r in pii.find_personal_data(odd_docs, field).collect()}
     assert len(found) == odd_docs.count() and not any(found.values())
