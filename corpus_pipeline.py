@@ -20,16 +20,35 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return docs.filter(model.score(F.col("text")) >= 0.5)
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``document``: id and text digest, since an id may be repeated with other texts."""
+    return docs.withColumn("document", F.struct("doc_id", exact_dedup.text_digest(F.col("text")).alias("text_sha256")))
+
+
+def keep_chosen(docs: DataFrame, answers: DataFrame) -> DataFrame:
+    """``docs`` without those whose ``answers`` (``document``, ``kept``) say so, and with repeated rows once.
+
+    ``answers`` has a row for each row of ``docs``; those of lone documents may be missing.
+    """
+    settled = stored(answers.groupBy("document").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+                     .filter("NOT kept OR n > 1"), "settled-documents")
+    # Written apart: its true size, mostly none, lets Spark skip the second reading of the texts.
+    repeated = stored(settled.filter("kept").select("document"), "repeated-documents")
+    rows = identified(docs)
+    once = rows.join(repeated, "document", "left_semi").dropDuplicates(["document"])
+    return rows.join(settled, "document", "left_anti").unionByName(once).drop("document")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
-    dropped = exact_dedup.exact_duplicates(docs).filter(~F.col("kept"))
-    return docs.join(dropped, "doc_id", "left_anti")
+    copies = exact_dedup.exact_duplicates(docs).filter("group_size > 1")
+    return keep_chosen(docs, copies.select(F.struct("doc_id", "text_sha256").alias("document"), "kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    dropped = simhash.near_duplicates(docs, shingle_words=3, max_bits=3).filter("doc_id <> component_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    groups = simhash.near_duplicates(identified(docs), "document", shingle_words=3, max_bits=3)
+    return keep_chosen(docs, groups.select("document", (F.col("document") == F.col("component_id")).alias("kept")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

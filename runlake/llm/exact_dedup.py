@@ -20,11 +20,17 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), _UNEVEN_SPACE, " ")
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of the normalised text: the same for equal documents only."""
+    return F.sha2(normalised(text).cast("binary"), 256)
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 256,
                      buckets: int = 1 << 16, digest_all: bool = False) -> DataFrame:
     """One row per document: ``id_col``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
-    Documents are equal when their normalised texts are; the smallest id of a group is kept.
+    Documents are equal when their normalised texts are; one row of each group is
+    kept, which has the group's smallest id.
     ``text_sha256`` is null where no full hash was needed, unless ``digest_all`` asks for it.
 
     Surviving (length, prefix hash) groups reach the second scan as at most ``buckets``
@@ -32,7 +38,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     only means a full hash that was not needed.
 
     Null texts equal empty ones.  Other columns are ignored, whatever their names.  Rows that
-    repeat an id are separate rows of the result, and those with equal texts share one answer.
+    repeat an id are separate rows of the result; at most one of those with equal texts is kept.
     An empty table gives an empty result.
     """
     text = normalised(F.col(text_col))
@@ -48,21 +54,23 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                    .join(same_length.drop("n"), "length", "left_semi").filter("n > 1"))
     candidates = same_prefix.select(bucket.alias("bucket")).distinct().withColumn("candidate", F.lit(True))
 
-    full = F.sha2(text.cast("binary"), 256)
+    full = text_digest(F.col("text"))
     hashed = stored(
         outlined.withColumn("bucket", bucket).join(F.broadcast(candidates), "bucket", "left").select(
             "id", "length", F.coalesce("candidate", F.lit(False)).alias("candidate"),
-            (full if digest_all else F.when(F.col("candidate"), full)).alias("text_sha256")),
+            (full if digest_all else F.when(F.col("candidate"), full)).alias("text_sha256"),
+            F.monotonically_increasing_id().alias("row")),  # fixed once written; tells repeated rows apart
         "text-hashes")
 
     # Only real groups are joined back.  Written first, they leave the join free to split the
     # rows of a group that holds most of them.
     groups = stored(
         hashed.filter("candidate").groupBy("length", "text_sha256")
-        .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).filter("group_size > 1"), "copies")
+        .agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
+        .filter("group_size > 1").select("length", "text_sha256", "group_size", F.col("keep.id").alias("keep_id"),
+                                         F.col("keep.row").alias("keep_row")), "copies")
     answered = hashed.join(groups, ["length", "text_sha256"], "left")
-    keep = F.coalesce("keep_id", "id")
     return answered.select(
-        F.col("id").alias(id_col), keep.alias("keep_id"),
+        F.col("id").alias(id_col), F.coalesce("keep_id", "id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
-        (F.col("id") == keep).alias("kept"), "text_sha256")
+        (F.col("row") == F.coalesce("keep_row", "row")).alias("kept"), "text_sha256")

@@ -34,6 +34,12 @@ def test_exact_groups_equal_brute_force(spark, odd_docs, no_docs):
     assert exact_duplicates(no_docs).collect() == []
 
 
+def test_one_of_repeated_rows_is_kept(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, "c"), (3, "c")], "doc_id bigint, text string").repartition(3)
+    kept = [(r.doc_id, r.group_size) for r in exact_duplicates(docs).filter("kept").collect()]
+    assert sorted(kept) == [(1, 3), (2, 1), (3, 2)]
+
+
 def slow_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
