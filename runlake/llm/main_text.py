@@ -14,6 +14,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -52,11 +53,21 @@ class Block:
     linked: int  # characters within links
 
 
+@dataclass
+class _Region:
+    """The blocks within a tag whose names speak of boilerplate."""
+
+    worth: float
+    start: int
+    end: int | None = None
+
+
 @dataclass
 class _Open:
     tag: str
     number: int
     worth: float
+    region: _Region | None = None
 
 
 @dataclass
@@ -72,9 +83,33 @@ def _names_worth(attributes: str) -> float:
     return min(marks) if marks and min(marks) < 0 else max(marks, default=0.0)
 
 
+def _count_regions(blocks: list[Block], regions: list[_Region]) -> None:
+    """Lowers the worth of the blocks in each region, unless its tag is a wrapper.
+
+    A wrapper holds most of the page's plain text, and hardly any text marked as content lies
+    outside it: there, a name like has-sidebar tells of the layout.  Long comments below a
+    marked article are no wrapper.
+    """
+    plain = [0, *accumulate(len(b.text) - min(b.linked, len(b.text)) if b.worth >= 0 else 0 for b in blocks)]
+    wide = [r for r in regions if 2 * (plain[r.end] - plain[r.start]) > plain[-1]]
+
+    def lower(chosen: list[_Region]) -> None:
+        steps = [0.0] * (len(blocks) + 1)
+        for region in chosen:
+            steps[region.start] += region.worth
+            steps[region.end] -= region.worth
+        for block, worth in zip(blocks, accumulate(steps), strict=False):
+            block.worth += worth
+
+    lower([r for r in regions if 2 * (plain[r.end] - plain[r.start]) <= plain[-1]])
+    marked = [0, *accumulate(len(b.text) if b.worth > 2 else 0 for b in blocks)]
+    lower([r for r in wide if 10 * (marked[-1] - marked[r.end] + marked[r.start]) > plain[r.end] - plain[r.start]])
+
+
 def text_blocks(source: str) -> list[Block]:
     """The page's blocks in order, character references decoded and white space turned into single spaces."""
     page, stack, links, count = _Page(), [_Open("", 0, 0.0)], 0, 0
+    regions: list[_Region] = []
 
     def close() -> None:
         if page.text:
@@ -84,6 +119,12 @@ def text_blocks(source: str) -> list[Block]:
             page.text.clear()
             page.linked = 0
 
+    def leave(depth: int) -> None:
+        for left in stack[depth:]:
+            if left.region:
+                left.region.end = len(page.blocks)
+        del stack[depth:]
+
     last = 0
     for m in _MARKUP.finditer(source):
         if m.start() > last:
@@ -102,17 +143,22 @@ def text_blocks(source: str) -> list[Block]:
         if ends:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if depth:
-                del stack[depth:]
+                leave(depth)
         elif tag not in _VOID:
             if tag in _SELF_CLOSING and stack[-1].tag == tag:
-                stack.pop()
+                leave(len(stack) - 1)
             count += 1
-            own = _TAG_WORTH.get(tag, 0.0) + (_names_worth(m[4]) if m[4] else 0.0)
-            stack.append(_Open(tag, count, stack[-1].worth + own))
+            named = _names_worth(m[4]) if m[4] and tag not in ("html", "body") else 0.0
+            region = _Region(named, len(page.blocks)) if named < 0 else None
+            if region:
+                regions.append(region)
+            stack.append(_Open(tag, count, stack[-1].worth + _TAG_WORTH.get(tag, 0.0) + max(named, 0.0), region))
         links = 0
     if last < len(source):
         page.text.append(source[last:])
     close()
+    leave(1)
+    _count_regions(page.blocks, regions)
     return page.blocks
 
 

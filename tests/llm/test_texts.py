@@ -96,6 +96,15 @@ def test_main_text_keeps_the_article_alone():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p></p>") == ""
 
 
+@pytest.mark.parametrize("body", [
+    '<body class="has-sidebar"><div class="content"><p>{}</p></div></body>',
+    '<body><nav>Home</nav><div class="page right-sidebar"><div class="content"><p>{}</p></div><div class="sidebar"><p>Popular</p></div></div></body>',
+    '<body><div class="no-sidebar"><article><p>{}</p></article><div class="comments"><p>' + "Great post! " * 150 + "</p></div></div></body>"])
+def test_names_of_wrappers_do_not_hide_the_article(body):
+    article = "A long paragraph of the article. " * 20
+    assert main_text.main_text(f"<html class='no-banner'>{body.format(article)}</html>") == article.strip()
+
+
 def test_minimum_cut_equals_trying_all_labellings():
     rng = random.Random(2)
     for _ in range(200):
