@@ -19,7 +19,8 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|select|iframe)\b.*?(?:</\1\s*>|\Z)"
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>"
+                     r"|<(script|style|template|noscript|svg|textarea|select|iframe)\b.*?(?:</\1\s*>|\Z)"
                      r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 

@@ -105,6 +105,12 @@ def test_names_of_wrappers_do_not_hide_the_article(body):
     assert main_text.main_text(f"<html class='no-banner'>{body.format(article)}</html>") == article.strip()
 
 
+def test_text_after_a_self_closed_icon_stays():
+    page = "<article><p>Before <svg class='a/b' viewBox=\"0 > 1\"/> after.</p><p>Then <svg><title>icon</title><path d='M0'/></svg> the end.</p></article>"
+    assert main_text.main_text(page) == "Before after.\nThen the end."
+    assert main_text.main_text("<article><p><svg/>All the rest.") == "All the rest."
+
+
 def test_minimum_cut_equals_trying_all_labellings():
     rng = random.Random(2)
     for _ in range(200):
