@@ -1,9 +1,11 @@
 """Hard negatives for contrastive training, by angular triangle filtering.
 
-Every vector stores its angles to a few reference directions.  The triangle inequality on the
-sphere turns the angles of two vectors into an interval for the angle between them, so their
-inner product lies within known bounds before a single component is multiplied.  Only pairs
-whose bounds reach into a wanted window of scores are scored, in whole numbers.
+Every vector stores its angles to a few reference directions, which are at right angles to one
+another.  By the triangle inequality the angles a and b of two vectors to one direction put the
+angle between them within ``|a - b|`` and ``a + b``, so its cosine within ``cos a cos b - sin a sin b``
+and ``cos a cos b + sin a sin b``.  Each further direction turns a part of what is uncertain into a
+known product.  Times both lengths, this bounds the inner product of the vectors; only where the
+bounds reach into a wanted window of scores are they scored, in whole numbers.
 
 Anchors and rows meet in blocks of bounded size, and each meeting returns a few best rows for
 each anchor, so that no anchor's rows are ever gathered.
@@ -23,6 +25,7 @@ from runlake.sinks.scratch import stored
 SCALE = 256
 # Components are cut off here: inner products of up to 2,000 such components still fit a long.
 _LARGEST = 1 << 26
+NONE = -(1 << 62)  # below every score
 
 
 def usable(vector: Column) -> Column:
@@ -37,22 +40,14 @@ def whole_numbers(vector: Column) -> Column:
 
 
 def reference_directions(rows: DataFrame, count: int = 16, sample_rows: int = 2_000) -> np.ndarray:
-    """Unit vectors far from one another, picked from at most ``sample_rows`` rows (``numbers``).
+    """The main directions of at most ``sample_rows`` rows (``numbers``), as unit vectors at right angles.
 
     They only decide how tight the bounds are, never what is found.
     """
     found = [r[0] for r in rows.select("numbers").limit(sample_rows).collect()]
-    size = max(map(len, found), default=0)
-    sample = np.array([v + [0] * (size - len(v)) for v in found], np.float64).reshape(len(found), size)
+    sample = _matrix(pa.array(found, pa.list_(pa.int32())))
     lengths = np.linalg.norm(sample, axis=1)
-    sample = sample[lengths > 0] / lengths[lengths > 0, None]
-    chosen = [0] if len(sample) else []
-    while chosen and len(chosen) < count:
-        nearest = np.abs(sample @ sample[chosen].T).max(axis=1)  # a direction and its opposite say the same
-        if nearest.min() > 1 - 1e-9:
-            break
-        chosen.append(int(nearest.argmin()))
-    return sample[chosen]
+    return np.linalg.svd(sample[lengths > 0] / lengths[lengths > 0, None], full_matrices=False)[2][:count]
 
 
 def packed_blocks(rows: DataFrame, references: np.ndarray, block_rows: int) -> DataFrame:
@@ -108,56 +103,37 @@ class Block:
 def score_bounds(anchors: Block, rows: Block) -> tuple[np.ndarray, np.ndarray]:
     """Least and greatest possible inner product of every anchor with every row.
 
-    An angle between two vectors is at least the difference of their angles to any third one,
-    and at most their sum or what the sum leaves of a full turn.  Slack for the rounding of
-    angles and products keeps every true score within the bounds.
+    Slack for the rounding of angles and products keeps every true score within the bounds.
     """
-    shape = len(anchors.ids), len(rows.ids)
-    least, most = np.zeros(shape), np.full(shape, np.pi)
-    for a, r in zip(anchors.angles.T, rows.angles.T, strict=True):
-        both = a[:, None] + r
-        np.maximum(least, np.abs(a[:, None] - r), out=least)
-        np.minimum(most, np.minimum(both, 2 * np.pi - both), out=most)
+    a, r = np.cos(anchors.angles), np.cos(rows.angles)
+    rest_a, rest_r = (np.sqrt(np.maximum(0, 1 - (side ** 2).sum(axis=1)) + 1e-9) for side in (a, r))
     lengths = anchors.norms[:, None] * rows.norms
-    slack = 1e-9 * lengths + 1e-6
-    return (lengths * np.cos(np.minimum(most + 1e-6, np.pi)) - slack, lengths * np.cos(np.maximum(least - 1e-6, 0)) + slack)
+    known, unsure = (a @ r.T) * lengths, (rest_a[:, None] * rest_r + 1e-9) * lengths + 1e-6
+    return known - unsure, known + unsure
 
 
-def _scores(anchors: Block, rows: Block, a: np.ndarray, r: np.ndarray) -> np.ndarray:
-    """Whole-number inner products of the pairs given by their places."""
+def scores(anchors: Block, rows: Block, wanted: np.ndarray) -> np.ndarray:
+    """Whole-number inner products of the ``wanted`` pairs; ``NONE`` for all others."""
+    out = np.full(wanted.shape, NONE)
+    some = np.ix_(wanted.any(axis=1), wanted.any(axis=0))
     size = min(anchors.numbers.shape[1], rows.numbers.shape[1])
-    out = np.empty(len(a), np.int64)
-    for start in range(0, len(a), 1 << 16):
-        part = slice(start, start + (1 << 16))
-        out[part] = np.einsum("ij,ij->i", anchors.numbers[a[part], :size], rows.numbers[r[part], :size])
+    left, right = anchors.numbers[some[0].ravel(), :size], rows.numbers[some[1].ravel(), :size]
+    if anchors.norms.max(initial=0) * rows.norms.max(initial=0) < 1 << 52:  # doubles hold every partial sum exactly
+        products = (left.astype(np.float64) @ right.T.astype(np.float64)).astype(np.int64)
+    else:
+        products = left @ right.T
+    out[some] = np.where(wanted[some], products, NONE)
     return out
 
 
-def _at_rank(values: np.ndarray, wanted: np.ndarray, rank: int) -> np.ndarray:
-    """The ``rank``-th largest of each line's wanted values, or minus infinity if there are fewer."""
-    if values.shape[1] < rank:
-        return np.full((len(values), 1), -np.inf)
-    return -np.partition(np.where(wanted, -values, np.inf), rank - 1, axis=1)[:, rank - 1:rank]
-
-
-def best_in_window(anchors: Block, rows: Block, allowed: np.ndarray, bounds: tuple[np.ndarray, np.ndarray], low: np.ndarray,
-                   high: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``keep`` best allowed rows of each anchor with ``low <= score <= high``: anchors, rows, scores.
-
-    A row that surely lies in the window sets the mark that the others' upper bounds must reach.
-    """
-    least, most = bounds
-    low, high = low[:, None], high[:, None]
-    sure = allowed & (least >= low) & (most <= high)
-    reach = np.maximum(_at_rank(least, sure, keep), low)
-    a, r = np.nonzero(allowed & (most >= reach) & (least <= high))
-    score = _scores(anchors, rows, a, r)
-    inside = (score >= low[a, 0]) & (score <= high[a, 0])
-    a, r, score = a[inside], r[inside], score[inside]
-    order = np.lexsort((rows.ids[r], -score, a))
-    a, r, score = a[order], r[order], score[order]
-    first = np.arange(len(a)) - np.searchsorted(a, a) < keep
-    return a[first], r[first], score[first]
+def best_scores(score: np.ndarray, ids: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the ``keep`` highest scores of each line, ties by smaller id."""
+    least = -np.partition(-score, keep - 1, axis=1)[:, keep - 1:keep] if score.shape[1] > keep else NONE
+    line, column = np.nonzero((score >= least) & (score > NONE))
+    order = np.lexsort((ids[column], -score[line, column], line))
+    line, column = line[order], column[order]
+    first = np.arange(len(line)) - np.searchsorted(line, line) < keep
+    return line[first], column[first]
 
 
 def meet(anchors: DataFrame, rows: DataFrame, compare: Callable[[Block, Block], Iterator[tuple]], schema: str, slots: int) -> DataFrame:
@@ -215,9 +191,12 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
 
     def nearest_alike(a: Block, r: Block) -> Iterator[tuple]:
         alike = (a.labels[:, None] == r.labels) & (a.ids[:, None] != r.ids)
-        everything = np.full(len(a.ids), np.inf)
-        i, j, score = best_in_window(a, r, alike, score_bounds(a, r), -everything, everything, positives)
-        yield a.ids[i], r.ids[j], score
+        least, most = score_bounds(a, r)
+        if len(r.ids) > positives:  # rows that are surely behind as many others need no score
+            alike &= most >= -np.partition(np.where(alike, -least, np.inf), positives - 1, axis=1)[:, positives - 1:positives]
+        score = scores(a, r, alike)
+        i, j = best_scores(score, r.ids, positives)
+        yield a.ids[i], r.ids[j], score[i, j]
 
     found = meet(packed_blocks(anchors.repartition(tasks), references, 256), held, nearest_alike, f"anchor_id {id_type}, positive_id {id_type}, positive_score bigint", slots)
     pairs = stored(_first(found, ["anchor_id"], "positive_id", "positive_score", positives), "positives")
@@ -227,14 +206,16 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     seeking = anchors.join(targets, anchors["id"] == targets["anchor_id"]).select("id", "label", "numbers", "targets")
 
     def nearest_other(a: Block, r: Block) -> Iterator[tuple]:
-        others, bounds = a.labels[:, None] != r.labels, score_bounds(a, r)
         targets = a.extra["targets"].to_pylist()
-        for k in range(max(map(len, targets))):
-            having = np.array([len(t) > k for t in targets])
-            aim = np.array([t[k] if len(t) > k else 0 for t in targets], np.int64)
-            low, high = -(-lower * aim // 100), upper * aim // 100
-            i, j, score = best_in_window(a, r, others & (having & (low <= high))[:, None], bounds, low, high, negatives)
-            yield a.ids[i], aim[i], r.ids[j], score
+        aims = np.array([t + [-1] * (positives - len(t)) for t in targets], np.int64)
+        low, high = -(-lower * aims // 100), upper * aims // 100
+        least, most = score_bounds(a, r)
+        reached = np.any([(most >= lo[:, None]) & (least <= hi[:, None]) for lo, hi in zip(low.T, high.T, strict=True)], axis=0)
+        score = scores(a, r, reached & (a.labels[:, None] != r.labels))
+        for aim, lo, hi in zip(aims.T, low.T, high.T, strict=True):
+            inside = np.where((score >= lo[:, None]) & (score <= hi[:, None]), score, NONE)
+            i, j = best_scores(inside, r.ids, negatives)
+            yield a.ids[i], aim[i], r.ids[j], score[i, j]
 
     near = meet(packed_blocks(seeking.repartition(tasks), references, 256), held, nearest_other,
                 f"anchor_id {id_type}, positive_score bigint, negative_id {id_type}, negative_score bigint", slots)
