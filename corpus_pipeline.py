@@ -25,18 +25,36 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.withColumn("document", F.struct("doc_id", exact_dedup.text_digest(F.col("text")).alias("text_sha256")))
 
 
+def sifted(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each ``row`` of ``docs`` with ``affected``: false for nearly all whose ``doc_id`` is not among ``ids``.
+
+    The ids are marks in a bitmap of 2^27 bits: 16 MB, however many there are.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 27))
+    page, place = F.floor(mark / (1 << 15)), F.pmod(mark, F.lit(1 << 15))
+    pages = ids.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(place).alias("marks"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), page.alias("page"), place.alias("place"))
+    byte = F.conv(F.hex(F.substring("marks", (F.col("place") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = byte.bitwiseAND(F.pow(F.lit(2), F.col("place") % 8).cast("int")) != 0
+    return rows.join(F.broadcast(pages), "page", "left").select("row", F.coalesce(marked, F.lit(False)).alias("affected"))
+
+
 def keep_chosen(docs: DataFrame, answers: DataFrame) -> DataFrame:
     """``docs`` without those whose ``answers`` (``document``, ``kept``) say so, and with repeated rows once.
 
-    ``answers`` has a row for each row of ``docs``; those of lone documents may be missing.
+    ``answers`` has a row for each row of ``docs``; those of lone documents may be missing.  Only
+    documents that may be dropped are joined with them; all others stay where they are.
     """
     settled = stored(answers.groupBy("document").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
                      .filter("NOT kept OR n > 1"), "settled-documents")
     # Written apart: its true size, mostly none, lets Spark skip the second reading of the texts.
     repeated = stored(settled.filter("kept").select("document"), "repeated-documents")
-    rows = identified(docs)
-    once = rows.join(repeated, "document", "left_semi").dropDuplicates(["document"])
-    return rows.join(settled, "document", "left_anti").unionByName(once).drop("document")
+    rows = sifted(docs, settled.select("document.doc_id"))
+    digest = exact_dedup.text_digest(F.col("row.text")).alias("text_sha256")
+    affected = rows.filter("affected").select("row", F.struct("row.doc_id", digest).alias("document"))
+    once = affected.join(repeated, "document", "left_semi").dropDuplicates(["document"])
+    kept = affected.join(settled, "document", "left_anti").unionByName(once)
+    return rows.filter("NOT affected").select("row").union(kept.select("row")).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,12 +18,12 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 TURN, SAYS, OVER = "<|turn|>", "<|says|>", "<|over|>"
 _PART_FIELDS = ("type", "text", "ref", "width", "height", "seconds", "pages")
-_ATTACHMENT = "struct<placeholder:string,kind:string,ref:string,at:int,tokens:int>"
+_ATTACHMENT = pa.struct([("placeholder", pa.string()), ("kind", pa.string()), ("ref", pa.string()), ("at", pa.int32()), ("tokens", pa.int32())])
 _FORMATTED = re.compile(r"<\|turn\|>(.*?)<\|says\|>(.*?)<\|over\|>", re.S)
 
 
@@ -95,15 +95,15 @@ def format_turns(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     of ``formatted`` to train on: what ``trained_role`` says, nothing for other roles.
 
     A null role is the empty role, null or empty parts say nothing, and a null text is empty.
-    Other columns are ignored.  Repeated turns are formatted each time.
+    Other columns are ignored.  Repeated turns are formatted each time.  An empty table gives an empty result.
     """
     source = turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), F.col(role_col).alias("role"),
                           F.to_json(F.col(parts_col)).alias("parts"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for role, parts in zip(batch["role"], batch["parts"], strict=True):
+            for role, parts in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 visitor = PartVisitor(costs)
                 for part in json.loads(parts or "[]"):
                     visitor.visit(dict.fromkeys(_PART_FIELDS) | (part or {}))
@@ -113,12 +113,14 @@ def format_turns(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
                     attachment["at"] += len(head)
                 rows.append((head + said + OVER, visitor.attachments, sum(a["tokens"] for a in visitor.attachments),
                              len(head), len(head) + len(said) * trained))
-            out = pd.DataFrame(rows, columns=["formatted", "attachments", "extra_tokens", "loss_start", "loss_end"])
-            yield pd.concat([batch[["conv", "turn"]].reset_index(drop=True), out], axis=1)
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)] if rows else [pa.array([], t) for t in types]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names)
 
-    types = {n: source.schema[n].dataType.simpleString() for n in ("conv", "turn")}
-    return source.mapInPandas(run, f"conv {types['conv']}, turn {types['turn']}, formatted string, attachments array<{_ATTACHMENT}>, "
-                                   "extra_tokens bigint, loss_start int, loss_end int").withColumnsRenamed({"conv": conv_col, "turn": turn_col})
+    names = ["conv", "turn", "formatted", "attachments", "extra_tokens", "loss_start", "loss_end"]
+    types = [pa.string(), pa.list_(_ATTACHMENT), pa.int64(), pa.int32(), pa.int32()]
+    keys = ", ".join(f"{n} {source.schema[n].dataType.simpleString()}" for n in ("conv", "turn"))
+    return source.mapInArrow(run, f"{keys}, formatted string, attachments array<struct<placeholder:string,kind:string,ref:string,at:int,tokens:int>>, "
+                                  "extra_tokens bigint, loss_start int, loss_end int").withColumnsRenamed({"conv": conv_col, "turn": turn_col})
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
@@ -156,21 +158,25 @@ def conversation_digests(formatted: DataFrame, conv_col: str = "conv_id", turn_c
 
     names = ["conv", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
+    def rows_of(done: list[tuple], conv_type: pa.DataType) -> pa.RecordBatch:
+        types = [conv_type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done), types, strict=True)], names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, conv_type = None, None
         for batch in batches:
-            done = []
-            for conv, text, start, end in batch.itertuples(index=False):
+            done, conv_type = [], batch.schema.field(0).type
+            for conv, text, start, end in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if current is None or conv != current.conv:
                     if current is not None:
                         done.append(current.row())
                     current = Summary(conv)
                 current.add(text, start, end)
             if done:
-                yield pd.DataFrame(done, columns=names)
+                yield rows_of(done, conv_type)
         if current is not None:
-            yield pd.DataFrame([current.row()], columns=names)
+            yield rows_of([current.row()], conv_type)
 
     conv_type = source.schema["conv"].dataType.simpleString()
-    return ordered.mapInPandas(run, f"conv {conv_type}, n_turns bigint, turns_sha256 string, loss_chars bigint, "
-                                    "loss_sha256 string, formatted_chars bigint").withColumnRenamed("conv", conv_col)
+    return ordered.mapInArrow(run, f"conv {conv_type}, n_turns bigint, turns_sha256 string, loss_chars bigint, "
+                                   "loss_sha256 string, formatted_chars bigint").withColumnRenamed("conv", conv_col)

@@ -19,9 +19,11 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>"
-                     r"|<(script|style|template|noscript|svg|textarea|select|iframe)\b.*?(?:</\1\s*>|\Z)"
-                     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+# A tag's attributes.  Quotes count only after an equals sign, and outside them the next "<" starts a new tag.
+_ATTRIBUTES = r"(?:[^<>=]|=\s*+(?:\"[^\"]*\"|'[^']*'|))*+"
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){_ATTRIBUTES}(?<=/)>"
+                     r"|<(script|style|template|noscript|svg|textarea|select|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+                     rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})>|<[!?][^<>]*>", re.S | re.I)
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 # Tags that run within a line of text; every other tag starts a new block.
@@ -30,9 +32,11 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # An open tag of these ends at the next one of its kind.
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
+# Any other tag or text ends an open head.
+_WITHIN_HEAD = frozenset("head title base link meta".split())
 
 # What tags and words in class names, ids and roles say about the text inside: above zero for content.
-_TAG_WORTH = {"article": 6.0, "main": 5.0, "head": -30.0, "nav": -12.0, "menu": -12.0, "footer": -12.0, "aside": -12.0,
+_TAG_WORTH = {"article": 6.0, "main": 5.0, "head": -30.0, "title": -30.0, "nav": -12.0, "menu": -12.0, "footer": -12.0, "aside": -12.0,
               "header": -8.0, "form": -12.0, "button": -12.0, "dialog": -12.0, "h1": 2.0, "p": 1.0, "blockquote": 1.0, "pre": 1.0}
 _WORD_WORTH = {
     **dict.fromkeys("article content post entry story main body text".split(), 2.0),
@@ -116,6 +120,8 @@ def text_blocks(source: str) -> list[Block]:
         if page.text:
             text = " ".join(html.unescape("".join(page.text)).split())
             if text:
+                if stack[-1].tag == "head":
+                    leave(len(stack) - 1)
                 page.blocks.append(Block(text, stack[-1].worth, stack[-1].number, page.linked))
             page.text.clear()
             page.linked = 0
@@ -146,6 +152,8 @@ def text_blocks(source: str) -> list[Block]:
             if depth:
                 leave(depth)
         elif tag not in _VOID:
+            if tag not in _WITHIN_HEAD and (head := next((i for i, o in enumerate(stack[:4]) if o.tag == "head"), 0)):
+                leave(head)
             if tag in _SELF_CLOSING and stack[-1].tag == tag:
                 leave(len(stack) - 1)
             count += 1
@@ -232,15 +240,17 @@ def main_text(source: str | None, next_to: float = 0.3, same_parent: float = 0.7
             edges.append((before, i, same_parent))
         last_under[block.parent] = i
     kept = content_side([label_costs(b) for b in blocks], edges)
+    if not any(kept):  # a short page may hold nothing that looks like an article
+        kept = [b.worth >= 0 and 2 * b.linked < len(b.text) for b in blocks]
     return "\n".join(b.text for b, k in zip(blocks, kept, strict=True) if k)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> DataFrame:
     """``id_col``, ``url_col`` and ``text`` of every page.
 
-    Null and empty pages have an empty text, and so has a page without any block that looks
-    like content.
-    Other columns are ignored; repeated rows are extracted each time.
+    Null and empty pages have an empty text.  A page on which nothing looks like an article gives
+    the text that is neither linked nor marked as anything else.
+    Other columns are ignored; repeated rows are extracted each time.  An empty table gives an empty result.
     """
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(body_col).alias("body"))
 

@@ -5,18 +5,23 @@ is a cutting-stock problem over their length histogram: a linear program over pa
 lengths, whose columns are priced by a knapsack dynamic program.  The rounded patterns are
 then dealt to the pieces by each piece's rank within its length class.
 
-Only the histogram (one number per length class) and the patterns reach the driver; their
-size depends on the sequence length alone.
+Only the histogram (one number per length) and the patterns reach the driver; their size
+depends on the sequence length alone.  From them and a piece's rank follow its sequence and all
+pieces ahead of it there, so every piece is placed where it lies, without moving its tokens.
 """
 
 from __future__ import annotations
 
 import base64
 import functools
+import math
+import re
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -27,13 +32,37 @@ from runlake.sinks.scratch import stored
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+_END_OF_TEXT = "<|endoftext|>"
+# White space so long that the split pattern would exhaust its stack; the class is Unicode's.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
+
 @functools.lru_cache(maxsize=4)
-def load_encoding(path: str, end_of_text: str = "<|endoftext|>") -> tiktoken.Encoding:
-    """Reads a byte-level vocabulary's rank file; ``path`` is one that every machine can open."""
+def load_encodings(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """Reads a byte-level vocabulary's rank file; ``path`` is one that every machine can open.
+
+    The first encoding splits texts into words, the second takes a text as one word.
+    """
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
-    return tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks,
-                             special_tokens={end_of_text: len(ranks)})
+    return (tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)}),
+            tiktoken.Encoding("words", pat_str=r"(?s:.)+", mergeable_ranks=ranks, special_tokens={}))
+
+
+def token_ids(text: str, ranks: str) -> np.ndarray:
+    """The ids of a text of any length.
+
+    A run of white space is one word, but for its last character if other text follows.  Very
+    long runs are cut out as such words here.
+    """
+    by_words, whole = load_encodings(ranks)
+    parts, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text) and not text.startswith(_END_OF_TEXT, run.end()))
+        parts += [by_words.encode_to_numpy(text[start:run.start()], allowed_special="all"), whole.encode_to_numpy(text[run.start():end])]
+        start = end
+    parts.append(by_words.encode_to_numpy(text[start:], allowed_special="all"))
+    return np.concatenate(parts)
 
 
 def token_pieces(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text", size: int = 1024,
@@ -48,12 +77,12 @@ def token_pieces(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
     names = ["start", "length", "ids_crc32", "doc_tokens", "task", "number"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, task = load_encoding(ranks), TaskContext.get().partitionId()
+        task = TaskContext.get().partitionId()
         seen = np.zeros(size + 1, np.int64)
         for batch in batches:
             rows, owners, pieces = [], [], []
             for i, text in enumerate(batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", ranks), end_id).astype("<u4")
                 for start in range(0, len(ids), size):
                     piece = ids[start:start + size]
                     rows.append((start, len(piece), zlib.crc32(piece.tobytes()), len(ids), task, seen[len(piece)]))
@@ -136,38 +165,93 @@ def cutting_patterns(demand: np.ndarray, capacity: int, rounds: int = 20_000) ->
     return np.asarray(patterns, np.int64).reshape(-1, capacity + 1), np.asarray(uses, np.int64)
 
 
-def pack(pieces: DataFrame, size: int = 1024, grid: int = 4) -> DataFrame:
+@dataclass(frozen=True)
+class Plan:
+    """Where every piece lies, by its length and its rank among the pieces of that length.
+
+    Pieces of one class follow each other by length.  A share is what one pattern takes of a
+    class: ``each`` pieces for every sequence from ``sequence`` on, beginning with rank ``first``.
+    """
+
+    grid: int
+    before: np.ndarray  # per length, the shorter pieces of its class
+    counts: np.ndarray  # per length
+    shares: np.ndarray  # class, first, each, sequence; in this order
+    ahead: np.ndarray  # per share, the pattern's longer shares: class, first, each
+
+    @classmethod
+    def of(cls, counts: np.ndarray, grid: int) -> Plan:
+        """``counts[l]`` pieces have length ``l``; lengths count as multiples of ``grid``, which divides the greatest."""
+        size = len(counts) - 1
+        capacity = size // grid
+        by_class = counts[1:].reshape(capacity, grid)
+        before = np.append(0, (np.cumsum(by_class, axis=1) - by_class).ravel())
+        patterns, uses = cutting_patterns(np.append(0, by_class.sum(axis=1)), capacity)
+        shares, ahead, dealt, sequence = [], [], np.zeros(capacity + 1, np.int64), 0
+        for pattern, times in zip(patterns, uses, strict=True):
+            longer: list[tuple] = []
+            for length in np.flatnonzero(pattern)[::-1]:
+                share = int(length), int(dealt[length]), int(pattern[length])
+                shares.append((*share, sequence))
+                ahead.append(list(longer))
+                longer.append(share)
+                dealt[length] += share[2] * times
+            sequence += int(times)
+        widest = max(map(len, ahead), default=0)
+        padded = np.array([a + [(1, 0, 0)] * (widest - len(a)) for a in ahead], np.int64).reshape(len(ahead), widest, 3)
+        table = np.array(shares, np.int64).reshape(-1, 4)
+        order = np.lexsort((table[:, 1], table[:, 0]))
+        return cls(grid, before, counts, table[order], padded[order])
+
+    def tokens(self, classes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Tokens in the first ``ranks`` pieces of each class."""
+        total = np.zeros(len(classes), np.int64)
+        for length in ((classes - 1) * self.grid + 1 + i for i in range(self.grid)):
+            total += length * np.clip(ranks - self.before[length], 0, self.counts[length])
+        return total
+
+    def place(self, lengths: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sequence and offset of pieces, longer ones of a sequence first."""
+        classes = -(-lengths // self.grid)
+        ranks = ranks + self.before[lengths]
+        share = np.zeros(len(lengths), np.int64)
+        for c in np.unique(classes):
+            own, first = classes == c, np.searchsorted(self.shares[:, 0], c)
+            last = np.searchsorted(self.shares[:, 0], c, "right")
+            share[own] = first + np.searchsorted(self.shares[first:last, 1], ranks[own], "right") - 1
+        _, first, each, sequence = self.shares[share].T
+        turn, place = np.divmod(ranks - first, each)
+        offset = self.tokens(classes, ranks) - self.tokens(classes, ranks - place)
+        for c, first, each in (self.ahead[share, i].T for i in range(self.ahead.shape[1])):
+            start = first + turn * each
+            offset += self.tokens(c, start + each) - self.tokens(c, start)
+        return sequence + turn, offset
+
+
+def pack(pieces: DataFrame, size: int = 1024, grid: int = 4, sent_rows: int = 2_000_000) -> DataFrame:
     """``pieces`` (a stored table, as ``token_pieces`` gives it) with ``sequence_id`` and ``offset``.
 
     Lengths are rounded up to multiples of ``grid`` for planning only; pieces lie without gaps.
+    Each task that cut pieces has a row per length with its first rank.  Up to ``sent_rows`` of
+    these are sent to all tasks; more are joined by a shuffle.
     """
-    spark = pieces.sparkSession
-    pieces = pieces.withColumn("class", F.ceil(F.col("length") / grid).cast("int"))
-    counts = pieces.groupBy("class", "length", "task").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("class").orderBy("length", "task").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = stored(counts.withColumn("earlier", F.coalesce(F.sum("n").over(before), F.lit(0))), "piece-ranks")
-
-    capacity = -(-size // grid)
-    demand = np.zeros(capacity + 1, np.int64)
-    for row in earlier.groupBy("class").agg(F.sum("n").alias("n")).collect():  # at most one row per class
-        demand[row["class"]] = row["n"]
-    patterns, uses = cutting_patterns(demand, capacity)
-    first_sequence = np.append(0, np.cumsum(uses))
-    slots, dealt = [], np.zeros(capacity + 1, np.int64)
-    for pattern, times, sequence in zip(patterns, uses, first_sequence[:-1], strict=True):
-        for length in np.flatnonzero(pattern):
-            each = int(pattern[length])
-            slots.append((int(length), int(dealt[length]), int(dealt[length] + each * times), each, int(sequence)))
-            dealt[length] += each * times
-    shares = spark.createDataFrame(slots, "class int, first bigint, last bigint, each bigint, sequence bigint")
-
-    ranked = pieces.join(earlier.drop("n"), ["class", "length", "task"]).withColumn("rank", F.col("earlier") + F.col("number"))
-    # The shares are patterns times lengths: their number depends on the grid alone.
-    placed = ranked.join(F.broadcast(shares), "class").filter("rank >= first AND rank < last").withColumn(
-        "sequence_id", F.expr("sequence + (rank - first) DIV each"))
-    ahead = Window.partitionBy("sequence_id").orderBy(F.desc("class"), "rank").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(ahead), F.lit(0))).select(
-        *[c for c in pieces.columns if c != "class"], "sequence_id", "offset")
+    per_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    key = (F.col("task") * (size + 1) + F.col("length")).alias("piece_key")
+    firsts = stored(per_task.select("length", "n", key, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first_rank")), "first-ranks")
+    counts = np.zeros(size + 1, np.int64)
+    for row in firsts.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most one row per length
+        counts[row["length"]] = row["n"]
+    plan = Plan.of(counts, math.gcd(size, grid))
+
+    @F.pandas_udf("sequence_id bigint, offset bigint")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("sequence_id", "offset"), plan.place(length.to_numpy(), rank.to_numpy()), strict=True)))
+
+    firsts = firsts.select("piece_key", "first_rank")
+    ranked = pieces.withColumn("piece_key", key).join(F.broadcast(firsts) if firsts.count() <= sent_rows else firsts, "piece_key")
+    placed = ranked.withColumn("placed", place("length", F.col("first_rank") + F.col("number")))
+    return placed.select(*pieces.columns, "placed.*")
 
 
 def pack_documents(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text", size: int = 1024,
@@ -181,9 +265,5 @@ def pack_documents(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col
     rows are packed each time.  An empty table gives an empty result.
     """
     pieces = stored(token_pieces(docs, ranks, id_col, text_col, size, end_id, with_ids), "pieces")
-    key = ["task", "length", "number"]  # numbers each piece, even where ids repeat
-    packed = pack(pieces.drop("ids"), size)
-    if with_ids:  # the ids themselves move once, after planning
-        packed = packed.join(pieces.select(*key, "ids"), key)
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids]
-    return packed.select(names).withColumnRenamed("id", id_col)
+    return pack(pieces, size).select(names).withColumnRenamed("id", id_col)

@@ -96,14 +96,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page written to a WARC archive and read back."""
+    """Every page written to a WARC archive, and the records rebuilt from it."""
     archive = scratch_path(spark, "warc")
     warc.write_archive(read_table(spark, folder, "pages"), archive)
-    records = warc.read_archive(spark, archive)
+    header = F.col("header")
+    records = warc.read_archive(spark, archive).select("header", warc.original_record(header, F.col("payload")).alias("record"))
+    payload = warc.record_payload(F.col("record"), header)
 
     def page(field: str) -> Column:
-        return F.regexp_extract(warc.header_field(F.col("header"), field), r"record:(-?\d+)", 1).cast("bigint")
+        return F.regexp_extract(warc.header_field(header, field), r"record:(-?\d+)", 1).cast("bigint")
 
-    return records.select(page("WARC-Record-ID").alias("page_id"), F.col("size").cast("bigint").alias("payload_bytes"),
-                          F.col("digest").alias("payload_digest"), warc.header_field(F.col("header"), "WARC-Type").alias("record_type"),
+    return records.select(page("WARC-Record-ID").alias("page_id"), F.length(payload).cast("bigint").alias("payload_bytes"),
+                          F.sha2(payload, 256).alias("payload_digest"), warc.header_field(header, "WARC-Type").alias("record_type"),
                           page("WARC-Refers-To").alias("refers_to"))

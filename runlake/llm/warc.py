@@ -24,7 +24,7 @@ def _header(fields: list[tuple[str, Column]]) -> Column:
 
 def header_field(header: Column, name: str) -> Column:
     """The value of a field in a header block, or null."""
-    value = F.regexp_extract(header, rf"(?m)^{name}: ([^\r\n]*)$", 1)
+    value = F.regexp_extract(header, rf"(?:^|\r\n){name}: ([^\r\n]*)\r\n", 1)
     return F.when(value != "", value)
 
 
@@ -74,8 +74,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every record: its exact ``header``, and the full ``payload`` with its ``digest`` and ``size``.
 
     Revisits get the payload of the record that they refer to.  A payload that does not have the
-    digest it is stored under ends the read with an error.  A reader that leaves out ``payload``
-    joins digests and sizes only, both taken from the bytes read.
+    digest it is stored under ends the read with an error.  An archive without records gives an
+    empty table.
     """
     payloads = spark.read.parquet(f"{folder}/payloads").withColumnRenamed("digest", "named").select(
         "payload", F.length("payload").alias("size"), "named", F.sha2("payload", 256).alias("actual"))
@@ -88,3 +88,13 @@ def record_bytes(header: Column, payload: Column) -> Column:
     """The record as it stands in a WARC file; a revisit has an empty block."""
     block = F.when(header_field(header, "WARC-Type") == "revisit", F.lit(b"")).otherwise(payload)
     return F.concat(header.cast("binary"), block, F.lit(_CRLF * 2).cast("binary"))
+
+
+def original_record(header: Column, payload: Column) -> Column:
+    """The record with its whole payload in place, which a revisit gets back from the record it refers to."""
+    return F.concat(header.cast("binary"), payload)
+
+
+def record_payload(record: Column, header: Column) -> Column:
+    """What follows the header in an original record."""
+    return F.substr(record, F.octet_length(header) + 1)

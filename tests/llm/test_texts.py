@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import re
 
 import pytest
@@ -111,6 +112,24 @@ def test_text_after_a_self_closed_icon_stays():
     assert main_text.main_text("<article><p><svg/>All the rest.") == "All the rest."
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<html><head><title>T</title><body><article><p>An article that goes on.</p></article>", "An article that goes on."),
+    ("<head><title>T</title>Only some words", "Only some words"), ("<div>Short.</div>", "Short."),
+    ("<article><p>One <svg-icon name=x></svg-icon>two <select-box>three</select-box> four.", "One two\nthree\nfour."),
+    ("<article><p title=it's>First.</p><p title='a > b'>Second, isn't it?</p></article>", "First.\nSecond, isn't it?"),
+])
+def test_valid_pages_keep_their_text(page, text):
+    got = main_text.main_text(page)
+    assert " ".join(got.split()) == " ".join(text.split())
+
+
+def test_unclosed_tags_take_linear_time():
+    for junk in ("<a ", "<a b='", '<a b="c', "<!x ", "<p =", "<"):
+        started = time.monotonic()
+        main_text.main_text("<p>Text.</p>" + junk * (1_000_000 // len(junk)))
+        assert time.monotonic() - started < 5, junk
+
+
 def test_minimum_cut_equals_trying_all_labellings():
     rng = random.Random(2)
     for _ in range(200):

@@ -60,3 +60,25 @@ def test_pieces_hold_every_token_once_and_fill_sequences(odd_docs, no_docs, libr
         assert [r.offset for r in own] == np.cumsum([0] + [r.length for r in own])[:-1].tolist()
         assert own[-1].offset + own[-1].length <= 1024
     assert packing.pack_documents(no_docs, ranks).collect() == []
+
+
+@pytest.mark.parametrize("size, grid", [(64, 4), (50, 2), (7, 1)])
+def test_plan_fills_sequences_without_gaps(size, grid):
+    lengths = np.random.default_rng(size).integers(1, size + 1, 5000)
+    counts = np.bincount(lengths, minlength=size + 1)
+    ranks = np.zeros(len(lengths), np.int64)
+    for length in range(size + 1):
+        ranks[lengths == length] = np.arange(counts[length])
+    sequences, offsets = packing.Plan.of(counts, grid).place(lengths, ranks)
+    order = np.lexsort((offsets, sequences))
+    ends = (offsets + lengths)[order]
+    new = np.append(True, np.diff(sequences[order]) > 0)
+    assert (offsets[order] == np.where(new, 0, np.append(0, ends[:-1]))).all()
+    assert ends.max() <= size and len(np.unique(sequences)) < 1.1 * lengths.sum() / size + 20
+
+
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n \t" * 600_000 + "b", " " * 60_000 + "<|endoftext|>" + "\x1c " * 30_000 + "é" + "\u2003" * 70_000],
+                         ids=["only", "within", "mixed"])
+def test_long_white_space_encodes_as_in_the_library(library, vocabulary_dir, text):
+    ids = packing.token_ids(text, f"{vocabulary_dir}/byte_bpe_50k.tiktoken")
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids

@@ -44,16 +44,19 @@ def test_odd_vectors_ties_and_repeated_ids(spark):
 def test_archive_returns_exact_records(spark, tmp_path):
     long = "<p>é</p>" * 30
     pages = spark.createDataFrame([(3, "http://a\r\nx", long, 1), (1, "http://b", long, 1), (2, None, "short", 1), (4, "http://c", "short", 1),
-                                   (5, "http://d", None, 1)], "page_id bigint, url string, html string, digest int")
+                                   (5, "http://d\u2028WARC-Refers-To: <urn:record:9>", None, 1)], "page_id bigint, url string, html string, digest int")
     warc.write_archive(pages, f"{tmp_path}/archive")
     records = warc.read_archive(spark, f"{tmp_path}/archive")
     rows = {r.uri: r for r in records.select("*", warc.header_field(F.col("header"), "WARC-Record-ID").alias("uri"),
-                                              warc.record_bytes(F.col("header"), F.col("payload")).alias("record")).collect()}
+                                              warc.record_bytes(F.col("header"), F.col("payload")).alias("record"),
+                                              warc.header_field(F.col("header"), "WARC-Refers-To").alias("refers"),
+                                              warc.record_payload(warc.original_record(F.col("header"), F.col("payload")), F.col("header")).alias("body")).collect()}
     assert len(rows) == 5
     for page in pages.collect():
         row, body = rows[f"<urn:record:{page.page_id}>"], (page.html or "").encode()
         assert bytes(row.payload) == body and row.digest == hashlib.sha256(body).hexdigest() and row["size"] == len(body)
         revisit = page.page_id == 3
+        assert row.refers == ("<urn:record:1>" if revisit else None) and bytes(row.body) == body
         assert f"WARC-Type: {'revisit' if revisit else 'response'}\r\n" in row.header
         assert ("WARC-Refers-To: <urn:record:1>\r\n" in row.header) == revisit
         assert bytes(row.record) == row.header.encode() + (b"" if revisit else body) + b"\r\n\r\n"
