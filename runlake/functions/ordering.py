@@ -19,7 +19,13 @@ def with_position(df: DataFrame, order: list[Column | str], group: list[str] | N
     """Adds ``name``: 0-based position in ``order`` (within each ``group`` if given)."""
     group = list(group or [])
     keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
-    ranked = stored(df.orderBy(*keys).withColumn("_pid", F.spark_partition_id())
+    return numbered(df.orderBy(*keys), group, name)
+
+
+def numbered(ordered: DataFrame, group: list[str] | None = None, name: str = "position") -> DataFrame:
+    """Adds ``name``: the 0-based place of each row (within its ``group``) in a table that is in order already."""
+    group = list(group or [])
+    ranked = stored(ordered.withColumn("_pid", F.spark_partition_id())
                     .withColumn("_mid", F.monotonically_increasing_id()), "sorted-rows")
     counts = ranked.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -30,7 +36,7 @@ def with_position(df: DataFrame, order: list[Column | str], group: list[str] | N
         # One row per partition of the sort: bounded by the partition count, safe to broadcast.
         offsets = F.broadcast(offsets)
     joined = ranked.join(offsets, [F.col(k).eqNullSafe(F.col(v)) for k, v in own.items()])
-    return joined.select(*df.columns, (F.col("_off") + F.col("_mid") - F.col("_first")).cast("bigint").alias(name))
+    return joined.select(*ordered.columns, (F.col("_off") + F.col("_mid") - F.col("_first")).cast("bigint").alias(name))
 
 
 def top_n(df: DataFrame, order: list[Column | str], n: int, name: str = "rank") -> DataFrame:

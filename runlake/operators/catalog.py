@@ -21,9 +21,10 @@ from runlake.sources.run_docs import metadata_run_id, parsed_folders
 
 @dataclass
 class IngestResult:
-    """Outcome per folder plus the three catalog tables of one batch."""
+    """Outcome per folder, the folder that supplies each run, and the three catalog tables of one batch."""
 
     outcomes: DataFrame
+    folders: DataFrame
     runs: DataFrame
     parameters: DataFrame
     metrics: DataFrame
@@ -123,6 +124,7 @@ def ingest_outcomes(outcomes: DataFrame) -> IngestResult:
     won = winners(outcomes)
     return IngestResult(
         outcomes=outcomes.select("run_dir", "run_id", "outcome", "error"),
+        folders=won.select("run_id", "run_dir"),
         runs=runs_rows(won),
         parameters=parameter_rows(won, ["run_id"]),
         metrics=metrics_rows(won),
@@ -150,17 +152,6 @@ def replace_parameters(old: DataFrame, new: DataFrame, new_run_ids: DataFrame) -
     return old.join(new_run_ids.select("run_id").distinct(), "run_id", "left_anti").unionByName(new)
 
 
-def merge_batches(old: IngestResult, new: IngestResult) -> IngestResult:
-    """The catalog after applying ``new`` over ``old``."""
-    ids = new.runs.select("run_id")
-    return IngestResult(
-        outcomes=new.outcomes,
-        runs=upsert_by_run_id(old.runs, new.runs),
-        parameters=replace_parameters(old.parameters, new.parameters, ids),
-        metrics=upsert_by_run_id(old.metrics, new.metrics),
-    )
-
-
 def run_id_collisions(run_docs: DataFrame) -> DataFrame:
     """Run ids claimed by two or more folders (all roots), with the folder the catalog keeps."""
     from runlake.operators.grid import params_json_of_meta

@@ -1,18 +1,20 @@
 """Jobs that load the run catalog and query it.
 
-``ingest_batch`` writes the runs, parameters and metrics tables as a committed version of a
-Parquet catalog.  The query jobs build the same tables lazily from the input folder, so a
-single plan runs from raw files to the answer; ``CatalogStore.read`` serves them from a
-stored catalog instead.
+``ingest_batch`` writes the runs, parameters and metrics tables to a stored catalog.  Given the
+folder of one (``catalog_dir``), the query jobs read its tables and no run files.  Without it they
+build the same tables from the input folder, in a single plan from raw files to the answer.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from runlake.operators import catalog as K
 from runlake.operators import registry as G
-from runlake.schemas import DEFAULT_ROOT
+from runlake.operators import statements as Q
+from runlake.schemas import DEFAULT_ROOT, METRIC_NAMES, ROOT_PRIORITY
 from runlake.session import scratch_path
 from runlake.sinks.catalog_store import CatalogStore
 from runlake.sinks.scratch import stored
@@ -24,8 +26,12 @@ from runlake.sources.tables import Tables, table_path
 DEFAULT_CUT = "2026-01-01T00:00:00Z"
 
 
-def catalog_tables(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> K.IngestResult:
-    return K.ingest(Tables(spark, tables_dir).run_docs, root)
+def catalog_tables(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, catalog_dir: str | None = None) -> dict[str, DataFrame]:
+    """The runs, parameters and metrics tables: those of a stored catalog, or else made from the run files of ``root``."""
+    if catalog_dir:
+        return CatalogStore(spark, catalog_dir).read()
+    made = K.ingest(Tables(spark, tables_dir).run_docs, root)
+    return {"runs": made.runs, "parameters": made.parameters, "metrics": made.metrics}
 
 
 def parsed_once(run_docs: DataFrame, root: str | None) -> K.IngestResult:
@@ -38,8 +44,7 @@ def ingest_batch(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT,
     """Load every folder of a root into a committed catalog version; one outcome per folder."""
     result = parsed_once(Tables(spark, tables_dir).run_docs, root)
     store = CatalogStore(spark, catalog_dir or scratch_path(spark, "catalog"))
-    store.init()
-    store.commit(K.merge_batches(store.read_result(), result), batch=f"{root}:all")
+    store.commit(result, batch=f"{root}:all")
     return result.outcomes
 
 
@@ -56,11 +61,10 @@ def incremental_ingest(spark: SparkSession, tables_dir: str, root: str = DEFAULT
     """
     docs = Tables(spark, tables_dir).run_docs
     store = CatalogStore(spark, catalog_dir or scratch_path(spark, "catalog"))
-    store.init()
     for name, batch_docs in ((f"{root}:before:{cut}", _before(docs, cut)), (f"{root}:all", docs)):
         if store.has_batch(name):
             continue
-        store.commit(K.merge_batches(store.read_result(), parsed_once(batch_docs, root)), batch=name)
+        store.commit(parsed_once(batch_docs, root), batch=name)
     return store.read()["metrics"]
 
 
@@ -97,68 +101,79 @@ def run_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.run_id_collisions(Tables(spark, tables_dir).run_docs)
 
 
-def aggregate_by_parameter(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+def aggregate_by_parameter(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, catalog_dir: str | None = None) -> DataFrame:
     """Per stored value of alpha, nx and dt: run count, peak temperature and stability.
 
     Straight from the run files, metrics and parameters come from the same winning folder
     row, so they are produced together in one pass instead of being joined.
     """
+    if catalog_dir:
+        c = CatalogStore(spark, catalog_dir).read()
+        return G.aggregate_by_parameter(c["metrics"], c["parameters"])
     outcomes = K.folder_outcomes(parsed_folders(Tables(spark, tables_dir).run_docs, root))
     joined = K.metrics_with_parameters(K.winners(outcomes), G.AGGREGATED_PARAMETERS)
     return G.aggregate_joined(joined)
 
 
-def registered_runs(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, parameters: tuple[str, ...] = ()) -> DataFrame:
-    """One row per registered run with its metrics and the named parameters."""
+def registered_runs(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, catalog_dir: str | None = None) -> DataFrame:
+    """One row per registered run with its metrics."""
+    if catalog_dir:
+        c = CatalogStore(spark, catalog_dir).read()
+        return c["runs"].join(c["metrics"], "run_id", "left")
     outcomes = K.folder_outcomes(parsed_folders(Tables(spark, tables_dir).run_docs, root))
-    return K.whole_rows(K.winners(outcomes), parameters)
+    return K.whole_rows(K.winners(outcomes))
 
 
-def list_runs(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+def list_runs(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, catalog_dir: str | None = None) -> DataFrame:
     """Registered runs newest first with peak temperature and stability ratio."""
-    return G.newest_first(registered_runs(spark, tables_dir, root))
+    return G.newest_first(registered_runs(spark, tables_dir, root, catalog_dir))
 
 
 def run_counts(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """Folders per ingest outcome and the number of listed runs."""
-    c = catalog_tables(spark, tables_dir, root)
-    return G.run_counts(c.outcomes, c.runs)
+    made = K.ingest(Tables(spark, tables_dir).run_docs, root)
+    return G.run_counts(made.outcomes, made.runs)
 
 
-def get_run(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+def get_run(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, catalog_dir: str | None = None) -> DataFrame:
     """The registry row of each run lookup request."""
-    c = catalog_tables(spark, tables_dir, root)
-    return G.get_run(c.runs, Tables(spark, tables_dir).lookups)
+    c = catalog_tables(spark, tables_dir, root, catalog_dir)
+    return G.get_run(c["runs"], Tables(spark, tables_dir).lookups)
 
 
-def pivot_parameters(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+def pivot_parameters(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, catalog_dir: str | None = None) -> DataFrame:
     """Each metrics row with its alpha and nx parameter texts."""
-    c = catalog_tables(spark, tables_dir, root)
-    return G.pivot_parameters(c.metrics, c.parameters)
+    c = catalog_tables(spark, tables_dir, root, catalog_dir)
+    return G.pivot_parameters(c["metrics"], c["parameters"])
 
 
-def top_stable_variants(spark: SparkSession, tables_dir: str, n: int = 10, root: str = DEFAULT_ROOT) -> DataFrame:
+def top_stable_variants(spark: SparkSession, tables_dir: str, n: int = 10, root: str = DEFAULT_ROOT,
+                        catalog_dir: str | None = None) -> DataFrame:
     """The ten stable runs with the highest peak temperature."""
-    best = G.hottest_stable(registered_runs(spark, tables_dir, root, ("alpha", "nx")), n)
+    if catalog_dir:
+        c = CatalogStore(spark, catalog_dir).read()
+        return G.top_stable_variants(c["metrics"], c["parameters"], n)
+    outcomes = K.folder_outcomes(parsed_folders(Tables(spark, tables_dir).run_docs, root))
+    best = G.hottest_stable(K.whole_rows(K.winners(outcomes), ("alpha", "nx")), n)
     return best.select("rank", "run_id", "max_temperature", "stability_ratio", "alpha", "nx", "energy_like_metric")
 
 
 def filter_by_parameter(spark: SparkSession, tables_dir: str, name: str = "alpha", op: str = ">",
-                        threshold: float = 0.05, root: str = DEFAULT_ROOT) -> DataFrame:
+                        threshold: float = 0.05, root: str = DEFAULT_ROOT, catalog_dir: str | None = None) -> DataFrame:
     """Runs whose named parameter passes a numeric comparison."""
-    return G.filter_by_parameter(catalog_tables(spark, tables_dir, root).parameters, name, op, threshold)
+    return G.filter_by_parameter(catalog_tables(spark, tables_dir, root, catalog_dir)["parameters"], name, op, threshold)
 
 
 def filter_by_metric(spark: SparkSession, tables_dir: str, metric: str = "stability_ratio", op: str = "<=",
-                     threshold: float = 0.5, root: str = DEFAULT_ROOT) -> DataFrame:
+                     threshold: float = 0.5, root: str = DEFAULT_ROOT, catalog_dir: str | None = None) -> DataFrame:
     """Runs whose metric passes a threshold (default: stable runs)."""
-    return G.filter_by_metric(catalog_tables(spark, tables_dir, root).metrics, metric, op, threshold)
+    return G.filter_by_metric(catalog_tables(spark, tables_dir, root, catalog_dir)["metrics"], metric, op, threshold)
 
 
 def stability_by_status(spark: SparkSession, tables_dir: str, status: str = "SUCCESS",
-                        root: str = DEFAULT_ROOT) -> DataFrame:
+                        root: str = DEFAULT_ROOT, catalog_dir: str | None = None) -> DataFrame:
     """run_id and stability ratio of listed runs of one status."""
-    return G.stability_by_status(registered_runs(spark, tables_dir, root), status)
+    return G.stability_by_status(registered_runs(spark, tables_dir, root, catalog_dir), status)
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, out_dir: str | None = None,
@@ -180,12 +195,41 @@ def catalog_changes(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT
                     catalog_dir: str | None = None) -> DataFrame:
     """What an ingest of the files after ``cut`` added to the stored catalog and changed in it."""
     store = CatalogStore(spark, catalog_dir or scratch_path(spark, "catalog"))
-    store.init()
     old, new = _old_new(spark, tables_dir, cut, root)
-    store.commit(old, batch=f"{root}:before:{cut}")
-    before = store.read()
-    store.commit(K.merge_batches(store.read_result(), new), batch=f"{root}:all")
-    return K.catalog_changes(before, store.read())
+    before = store.commit(old, batch=f"{root}:before:{cut}")
+    after = store.commit(new, batch=f"{root}:all")
+    return K.catalog_changes(store.read(before), store.read(after))
+
+
+def catalog_sql(spark: SparkSession, tables_dir: str, statements: dict[str, str] | None = None, root: str = DEFAULT_ROOT,
+                catalog_dir: str | None = None) -> DataFrame:
+    """Loads the run files of a root into the stored catalog and answers SQL statements from it.
+
+    ``statements`` are SELECTs by name over ``runs``, ``parameters`` and ``metrics``; the default ones
+    list the runs, sum up the parameters and find the best stable runs.  Returns a row per
+    ``statement``, ``position`` and ``column_name`` with the value as ``text`` or ``number``.
+    """
+    folder = catalog_dir or scratch_path(spark, "catalog")
+    ingest_batch(spark, tables_dir, root, folder)
+    CatalogStore(spark, folder).open_to_sql()
+    return Q.answers(spark, Q.STATEMENTS if statements is None else statements)
+
+
+def concurrent_ingest(spark: SparkSession, tables_dir: str, roots: list[str] = ROOT_PRIORITY, catalog_dir: str | None = None) -> DataFrame:
+    """Loads every root by a writer of its own, all at once, into one stored catalog.
+
+    Returns the final catalog's runs, each with the folder that supplies it.  A writer that fails
+    raises its error here once the others are done.
+    """
+    store, docs = CatalogStore(spark, catalog_dir or scratch_path(spark, "catalog")), Tables(spark, tables_dir).run_docs
+    with ThreadPoolExecutor(len(roots)) as writers:
+        loads = [writers.submit(lambda root: store.commit(parsed_once(docs, root), batch=f"{root}:all"), root) for root in roots]
+    for load in loads:
+        load.result()
+    tables = store.read()
+    counts = tables["parameters"].groupBy("run_id").agg(F.count(F.lit(1)).alias("n_parameters"))
+    return store.folders().join(counts, "run_id", "left").join(tables["metrics"], "run_id").select(
+        "run_id", "run_dir", F.coalesce("n_parameters", F.lit(0)).alias("n_parameters"), *METRIC_NAMES)
 
 
 def load_run_folders(spark: SparkSession, storage_root: str, tables_out: str | None = None,
@@ -201,9 +245,8 @@ def load_run_folders(spark: SparkSession, storage_root: str, tables_out: str | N
     read_series_files(t.run_docs, storage_root).write.parquet(table_path(out, "series_lines"))
 
     store = CatalogStore(spark, catalog_dir or scratch_path(spark, "catalog"))
-    store.init()
     loaded = parsed_once(t.run_docs, root=None)
-    store.commit(K.merge_batches(store.read_result(), loaded), batch=out)
+    store.commit(loaded, batch=out)
 
     outcomes = stored(loaded.outcomes, "outcomes")
     winners = outcomes.filter("outcome = 'ingested'").groupBy("run_id").agg(F.max("run_dir").alias("run_dir"))

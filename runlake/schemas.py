@@ -65,3 +65,8 @@ LOG_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
     T.StructField("arrived_at", T.TimestampType()),
 ])
+
+
+def ddl(schema: T.StructType) -> str:
+    """A schema as ``name type, ...``."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

@@ -7,9 +7,9 @@ order and exact duplicates change nothing).  Its folders are parsed again, and e
 folders claiming it, exactly as a batch ingest decides it.  The catalog rows of those ids
 are replaced; all other rows are kept.
 
-State is written as a new version folder per micro-batch and committed with a marker that
-names the batch, so a restarted query neither shows a half-written version nor applies a
-batch twice.
+State lies in tables split into buckets, of which a micro-batch rewrites only those it touches.
+Commits name their batch, so a restarted query neither shows a half-written state nor applies
+a batch twice.
 """
 
 from __future__ import annotations
@@ -17,79 +17,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from runlake.operators import catalog as K
-from runlake.schemas import METRICS_SCHEMA, PARAMETERS_SCHEMA, RUN_DOCS_SCHEMA, RUNS_SCHEMA
-from runlake.sources.run_docs import current_docs, parsed_folders
+from runlake.schemas import METRICS_SCHEMA, PARAMETERS_SCHEMA, RUN_DOCS_SCHEMA, RUNS_SCHEMA, ddl
+from runlake.sinks.bucketed import BucketedTables, Replacement, Snapshot
 from runlake.sinks.scratch import stored
-from runlake.sinks.versioned import VersionedTable
+from runlake.sources.run_docs import current_docs, parsed_folders
 
 DOC_COLUMNS = RUN_DOCS_SCHEMA.fieldNames()
-FOLDER_IDS = "root string, dir_name string, run_id string, outcome string"
 CATALOG = {"runs": RUNS_SCHEMA, "parameters": PARAMETERS_SCHEMA, "metrics": METRICS_SCHEMA}
-
-
-def _with_root(schema) -> str:
-    return "root string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+FOLDER, RUN = ["root", "dir_name"], ["root", "run_id"]
 
 
 class StreamingCatalog:
     """State of the streamed catalog under one folder: current files, folder outcomes and
-    the three catalog tables (with a ``root`` column), one versioned table each."""
+    the three catalog tables (with a ``root`` column)."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.commits = VersionedTable(spark, f"{self.path}/state")
-
-    def _read(self, name: str, schema):
-        version = self.commits.latest()
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.path}/state/v={version}/{name}")
-
-    def docs(self) -> DataFrame:
-        return self._read("docs", RUN_DOCS_SCHEMA)
-
-    def folder_ids(self) -> DataFrame:
-        return self._read("folder_ids", FOLDER_IDS)
+        schemas = {"docs": ddl(RUN_DOCS_SCHEMA), "folder_ids": "root string, dir_name string, run_id string, outcome string",
+                   **{name: f"root string, {ddl(schema)}" for name, schema in CATALOG.items()}}
+        self.tables = BucketedTables(spark, path, schemas, {"docs": FOLDER, "folder_ids": FOLDER, **dict.fromkeys(CATALOG, RUN)})
 
     def table(self, name: str) -> DataFrame:
-        return self._read(name, _with_root(CATALOG[name]))
+        return self.tables.snapshot().table(name)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
-        if self.commits.has_batch(name):
+        if self.tables.has_batch(name):
             return
-        batch = batch.select(*DOC_COLUMNS)
-        old_docs, old_ids = self.docs(), self.folder_ids()
-        touched_paths = batch.select("path").distinct()
-        merged = old_docs.join(touched_paths, "path", "left_semi").unionByName(batch)
-        # Each step is stored before the next one joins it, so that files are parsed once and plans stay small.
-        docs = stored(old_docs.join(touched_paths, "path", "left_anti").unionByName(current_docs(merged).select(*DOC_COLUMNS)), "stream-docs")
-
-        touched = batch.select("root", "dir_name").distinct()
-        outcomes = K.folder_outcomes(parsed_folders(docs.join(touched, ["root", "dir_name"], "left_semi")))
-        new_ids = stored(outcomes.select("root", "dir_name", "run_id", "outcome"), "stream-folder-ids")
-        ids = old_ids.join(touched, ["root", "dir_name"], "left_anti").unionByName(new_ids)
-        affected = (old_ids.join(touched, ["root", "dir_name"], "left_semi").select("root", "run_id")
-                    .unionByName(new_ids.select("root", "run_id")).filter(F.col("run_id").isNotNull()).distinct())
-
-        claimants = ids.filter(F.col("outcome") == "ingested").join(affected, ["root", "run_id"], "left_semi")
-        decided = K.folder_outcomes(parsed_folders(docs.join(claimants.select("root", "dir_name"),
-                                                             ["root", "dir_name"], "left_semi")))
-        won = stored(winners_by_root(decided), "stream-winners")
-        keys = ["root", "run_id"]
-        fresh = {"runs": K.runs_rows(won, keys), "parameters": K.parameter_rows(won, keys),
-                 "metrics": K.metrics_rows(won, keys)}
-        version = self.commits.latest()
-        target = 0 if version is None else version + 1
-        out = f"{self.path}/state/v={target}"
-        docs.write.mode("overwrite").parquet(f"{out}/docs")
-        ids.write.mode("overwrite").parquet(f"{out}/folder_ids")
-        for table, schema in CATALOG.items():
-            kept = self.table(table).join(affected, ["root", "run_id"], "left_anti")
-            rows = fresh[table].select("root", *schema.fieldNames())
-            kept.unionByName(rows).write.mode("overwrite").parquet(f"{out}/{table}")
-        self.commits.commit_marker(target, name)
+        batch = stored(batch.select(*DOC_COLUMNS), "stream-batch")
+        touched = stored(batch.select(*FOLDER).distinct(), "stream-folders")
+
+        def change(base: Snapshot) -> dict[str, Replacement]:
+            # Each step is stored before the next one joins it, so that files are parsed once and plans stay small.
+            docs = stored(current_docs(base.matching("docs", touched).unionByName(batch)).select(*DOC_COLUMNS), "stream-docs")
+            ids = stored(K.folder_outcomes(parsed_folders(docs)).select(*FOLDER, "run_id", "outcome"), "stream-folder-ids")
+            affected = stored(base.matching("folder_ids", touched).unionByName(ids).select(*RUN).filter("run_id IS NOT NULL").distinct(), "stream-runs")
+            rivals = stored(base.table("folder_ids").filter("outcome = 'ingested'").join(affected, RUN, "left_semi")
+                            .join(touched, FOLDER, "left_anti").select(*FOLDER), "stream-rivals")
+            decided = K.folder_outcomes(parsed_folders(docs.unionByName(base.matching("docs", rivals))))
+            won = stored(winners_by_root(decided), "stream-winners")
+            fresh = {"runs": K.runs_rows(won, RUN), "parameters": K.parameter_rows(won, RUN), "metrics": K.metrics_rows(won, RUN)}
+            return {"docs": Replacement(touched, docs), "folder_ids": Replacement(touched, ids),
+                    **{table: Replacement(affected, rows) for table, rows in fresh.items()}}
+
+        self.tables.commit(name, change)
 
 
 def winners_by_root(outcomes: DataFrame) -> DataFrame:

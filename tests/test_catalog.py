@@ -1,10 +1,13 @@
 """Catalog ingest, upserts and queries over made-up run folders."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import doc_row, meta, metrics, run_docs
 from runlake.operators import catalog as K
 from runlake.operators import registry as G
+from runlake.plans import catalog as PC
+from runlake.sinks.catalog_store import CatalogStore
 
 
 def folders(spark):
@@ -45,12 +48,64 @@ def test_outcomes_and_winner(spark):
     assert params[("run_00000002", "alpha")] == "0.5" and ("run_00000000", "run_id") not in params
 
 
-def test_ingest_twice_equals_once(spark):
-    once = K.ingest(folders(spark))
-    twice = K.merge_batches(once, K.ingest(folders(spark)))
-    for name in ("runs", "parameters", "metrics"):
-        a, b = getattr(once, name), getattr(twice, name)
-        assert sorted(a.collect()) == sorted(b.collect()), name
+def plain(table):
+    return sorted(map(repr, table.select(*sorted(table.columns)).collect()))
+
+
+def stored_folder(spark, tmp_path, docs):
+    docs.write.parquet(f"{tmp_path}/in/run_docs.parquet")
+    return f"{tmp_path}/in"
+
+
+def test_stored_catalog_answers_like_the_run_files(spark, tmp_path):
+    source, held = stored_folder(spark, tmp_path, folders(spark)), f"{tmp_path}/catalog"
+    for _ in range(2):  # a second load changes nothing
+        PC.ingest_batch(spark, source, catalog_dir=held)
+        made = K.ingest(folders(spark))
+        for name, table in CatalogStore(spark, held).read().items():
+            assert plain(table) == plain(getattr(made, name)), name
+    for job in (PC.list_runs, PC.pivot_parameters, PC.filter_by_parameter):
+        assert plain(job(spark, f"{tmp_path}/no-run-files", catalog_dir=held)) == plain(job(spark, source)), job.__name__
+
+
+def test_sql_over_the_stored_catalog(spark, tmp_path):
+    source = stored_folder(spark, tmp_path, folders(spark))
+    found = {}
+    for r in PC.catalog_sql(spark, source).collect():
+        found.setdefault((r.statement, r.position), {})[r.column_name] = r.text if r.number is None else r.number
+    for name, job in (("list_runs", PC.list_runs), ("aggregate_by_parameter", PC.aggregate_by_parameter), ("top_stable_variants", PC.top_stable_variants)):
+        rows = [r.asDict() for r in job(spark, source).collect()]
+        assert len(rows) == sum(k[0] == name for k in found)
+        for row in rows:
+            place = row.pop("position", None)
+            place = row.pop("rank") - 1 if place is None else place
+            if row.get("timestamp"):
+                row["timestamp"] = row["timestamp"].isoformat(timespec="microseconds")
+            assert found[name, place] == {k: pytest.approx(v) if isinstance(v, float) else v for k, v in row.items()}
+    own = PC.catalog_sql(spark, source, {"one": "SELECT 1 AS a, 'x' AS a", "none": "SELECT * FROM runs WHERE false"}).collect()
+    assert {tuple(r) for r in own} == {("one", 0, "a", None, 1.0), ("one", 0, "a", "x", None)}
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    store = CatalogStore(spark, str(tmp_path))
+    many = [row for i in range(200) for row in (doc_row("results", f"r{i}", "metadata.json", meta(f"r{i}")), doc_row("results", f"r{i}", "metrics.json", metrics(mx=i)))]
+    first = store.commit(K.ingest(run_docs(spark, many)), "all")
+    one = [doc_row("results", "r7", "metadata.json", meta("r7", alpha=9)), doc_row("results", "r7", "metrics.json", metrics(mx=-1.0))]
+    second = store.commit(K.ingest(run_docs(spark, one)), "one")
+    before, after = (store.tables.snapshot(v).writes for v in (first, second))
+    assert all(sum(before[t][b] != after[t][b] for b in after[t]) == 1 for t in after)
+    peaks = {r.run_id: r.max_temperature for r in store.read()["metrics"].collect()}
+    assert peaks == {f"r{i}": -1.0 if i == 7 else float(i) for i in range(200)}
+    assert store.read(first)["metrics"].filter("run_id = 'r7'").first().max_temperature == 7.0  # an open reader keeps its version
+
+
+def test_writers_at_once_lose_no_runs(spark, tmp_path):
+    rows = [row for root in ("results", "results_smoke", "results_ci") for i in range(5) for row in (
+        doc_row(root, f"d{i}", "metadata.json", meta("shared" if i == 0 else f"{root}-{i}")), doc_row(root, f"d{i}", "metrics.json", metrics(mx=i)))]
+    source = stored_folder(spark, tmp_path, run_docs(spark, rows))
+    for _ in range(2):
+        found = {r.run_id: r for r in PC.concurrent_ingest(spark, source, catalog_dir=f"{tmp_path}/catalog").collect()}
+        assert len(found) == 13 and found["shared"].run_dir == "results_smoke/d0" and found["results-3"].n_parameters == 6
 
 
 def test_replace_parameters_drops_removed_keys(spark):
