@@ -25,9 +25,15 @@ def parse_object(content: Column) -> Column:
     """``map<string,variant>`` of a JSON object document; NULL when it is not an object.
 
     The parser itself ignores what follows a document.  As the only element of an array, a
-    document with anything after it is no longer valid.
+    document with anything after it is no longer valid.  Of a repeated key the last value counts.
     """
-    return only_element(F.from_json(F.concat(F.lit("["), content, F.lit("]")), f"array<{OBJECT_MAP}>"))
+    return let(only_element(F.from_json(F.concat(F.lit("["), content, F.lit("]")), f"array<{OBJECT_MAP}>")), _last_values)
+
+
+def _last_values(doc: Column) -> Column:
+    keys, entries = F.map_keys(doc), F.map_entries(doc)
+    last = F.filter(entries, lambda e, i: F.size(keys) - F.array_position(F.reverse(keys), e["key"]) == i)
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(doc)
 
 
 def only_element(items: Column) -> Column:
@@ -73,6 +79,19 @@ def json_quote(s: Column) -> Column:
     return F.concat(F.lit('"'), F.when(s.rlike(r'[^ -~]|["\\]'), escaped).otherwise(s), F.lit('"'))
 
 
+_JSON_TOKEN = r'"(?:[^"\\]|\\.)*"|-?\d[0-9.eE+-]*|[^"]'
+
+
+def spaced_json(compact: Column) -> Column:
+    """Compact JSON of a nested value as Python's json module writes it."""
+    def written(token: Column) -> Column:
+        beyond_ascii = F.array_join(F.transform(F.split(token, "", -1), lambda c: F.when(F.ascii(c) > 0x7E, _escaped_character(c)).otherwise(c)), "")
+        return (F.when(token.isin(",", ":"), F.concat(token, F.lit(" "))).when(token.rlike(r"^-?\d.*[.eE]"), json_float_text(token.try_cast("double")))
+                .when(token.rlike("[^ -~]"), beyond_ascii).otherwise(token))
+
+    return F.array_join(F.transform(F.regexp_extract_all(compact, F.lit(_JSON_TOKEN), F.lit(0)), written), "")
+
+
 def struct_json(value: Column, doubles: Iterable[str]) -> Column:
     """JSON text of a struct, nulls kept; NaN and infinities of the fields named ``doubles`` are
     bare names, as Python writes them, and not texts."""
@@ -118,7 +137,7 @@ def _text_facet(p: Column, part: str) -> Column:
                 .when(k == "bool", F.when(b, F.lit("True")).otherwise(F.lit("False")))
                 .when(k == "null", F.lit("None")).otherwise(j))
     return (F.when(k == "string", json_quote(s)).when(k == "null", F.lit("null"))
-            .when(k.isin("int", "bool"), s).when(k == "float", json_float_text(d)).otherwise(j))
+            .when(k.isin("int", "bool"), s).when(k == "float", json_float_text(d)).otherwise(spaced_json(j)))
 
 
 def facet_map(doc: Column, part: str) -> Column:

@@ -13,7 +13,9 @@ a number) and nested objects.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from runlake.functions import json_values as J
@@ -186,8 +188,8 @@ _ACCEPTS = {
 }
 
 
-def contract_error_from_types() -> Column:
-    """The first failing key path (contract order), NULL when the document passes."""
+def _contract_failures() -> list[tuple[str, Column]]:
+    """Key paths in contract order, each with the condition under which it is missing or mistyped."""
     failures = []
     top = F.col("_t_top")
     for key, expected, required, children in CONTRACT:
@@ -201,8 +203,45 @@ def contract_error_from_types() -> Column:
             if creq:
                 failures.append((f"{key}.{child}", section_ok & c.isNull()))
             failures.append((f"{key}.{child}", section_ok & c.isNotNull() & ~c.isin(*_ACCEPTS[ctype])))
-    first = F.coalesce(*[F.when(cond, F.lit(path)) for path, cond in failures])
-    return F.when(top.isNull(), F.lit("$")).otherwise(first)
+    return failures
+
+
+def contract_error_from_types() -> Column:
+    """The first failing key path (contract order), NULL when the document passes."""
+    first = F.coalesce(*[F.when(cond, F.lit(path)) for path, cond in _contract_failures()])
+    return F.when(F.col("_t_top").isNull(), F.lit("$")).otherwise(first)
+
+
+def check_payload_texts(files: DataFrame, text_col: str = "content") -> DataFrame:
+    """Adds ``status`` (unreadable, bad_contract, bad_rules or valid) and ``errors`` to payload files of any origin.
+
+    ``errors`` are all key paths that are missing or mistyped, in text order, or else the codes of the
+    broken rules.  A text that is not a JSON object is unreadable.  Of a repeated key the last value
+    counts, and a bare NaN is a number.
+    """
+    @F.pandas_udf("string")
+    def settled(texts: pd.Series) -> pd.Series:
+        """The object with each key once; null for anything else."""
+        def read(text: str | None) -> str | None:
+            try:
+                found = json.loads(text or "")
+            except (ValueError, RecursionError):
+                return None
+            return json.dumps(found) if isinstance(found, dict) else None
+
+        return texts.map(read).astype(object)
+
+    parsed = files.withColumn("_text", settled(F.col(text_col)))
+    # As the value of a key, since only documents read into a map may hold NaN.
+    doc = F.from_json(F.concat(F.lit('{"d":'), "_text", F.lit("}")), J.OBJECT_MAP)["d"]
+    typed = with_contract_types(parsed.withColumn("_doc", doc), "_doc")
+    paths = F.array_sort(F.array_distinct(F.array_compact(F.array(*[F.when(cond, F.lit(path)) for path, cond in _contract_failures()]))))
+    checked = typed.withColumns({"_paths": paths, "_codes": rule_errors(F.col("_doc"))})
+    none = F.array().cast("array<string>")
+    status = (F.when(F.col("_text").isNull(), "unreadable").when(F.size("_paths") > 0, "bad_contract")
+              .when(F.size("_codes") > 0, "bad_rules").otherwise("valid"))
+    return checked.withColumn("status", status).select(*files.columns, "status", F.when(F.col("status") == "bad_contract", F.col("_paths"))
+                                                       .when(F.col("status") == "bad_rules", F.col("_codes")).otherwise(none).alias("errors"))
 
 
 def _drop_types(df: DataFrame) -> DataFrame:

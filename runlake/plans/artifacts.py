@@ -231,3 +231,9 @@ def write_snapshots_wide(spark: SparkSession, tables_dir: str, out_dir: str | No
 def physics_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's whole time series checked for decay, negative temperatures and warm ends."""
     return M.physics_audit(read_snapshots(spark, tables_dir))
+
+
+def check_payload_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
+    """Checks every payload file under ``folder``, whoever wrote it; ``run_dir`` is the file's folder there."""
+    files = FS.read_whole_files(spark, folder, glob).select(F.regexp_replace("rel_path", "/[^/]*$", "").alias("run_dir"), "content")
+    return C.check_payload_texts(files).drop("content")

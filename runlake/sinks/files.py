@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from runlake.functions import json_values as J
+from runlake.functions.text import decoded_path
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
@@ -83,7 +84,7 @@ def read_whole_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
     df = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
           .text(root, wholetext=True).select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("content")))
     base = root.rstrip("/")
-    rel = F.regexp_replace(F.expr("url_decode(uri)"), r"^.*?" + re.escape(base) + "/", "")
+    rel = F.regexp_replace(decoded_path(F.col("uri")), r"^.*?" + re.escape(base) + "/", "")
     return df.select(rel.alias("rel_path"), "content")
 
 

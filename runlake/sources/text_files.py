@@ -12,11 +12,13 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from runlake.functions.text import decoded_path
+
 
 def read_lines(spark: SparkSession, root: str, glob: str) -> DataFrame:
     """(rel_path, line_no, line) of every file under ``root`` whose name matches ``glob``."""
     raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
-           .select(F.expr("url_decode(_metadata.file_path)").alias("uri"),
+           .select(decoded_path(F.col("_metadata.file_path")).alias("uri"),
                    F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"),
                    F.monotonically_increasing_id().alias("mid")))
     splits = raw.groupBy("uri", "block").agg(F.count(F.lit(1)).alias("n"), F.min("mid").alias("first"))
