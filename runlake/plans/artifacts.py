@@ -237,3 +237,8 @@ def check_payload_files(spark: SparkSession, folder: str, glob: str = "*.json")
     """Checks every payload file under ``folder``, whoever wrote it; ``run_dir`` is the file's folder there."""
     files = FS.read_whole_files(spark, folder, glob).select(F.regexp_replace("rel_path", "/[^/]*$", "").alias("run_dir"), "content")
     return C.check_payload_texts(files).drop("content")
+
+
+def grid_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the grids of otherwise equal runs are fine enough: results by grid size and their change."""
+    return SM.grid_convergence(stored(R.parsed_folders(Tables(spark, tables_dir).run_docs), "parsed-folders"))

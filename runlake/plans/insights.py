@@ -15,14 +15,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
+from runlake.operators import catalog as K
 from runlake.operators import contracts as C
 from runlake.operators import insights as I
+from runlake.operators import logs as L
 from runlake.operators import lookups as LK
 from runlake.plans.lookups import chosen_payloads
 from runlake.session import scratch_path
 from runlake.sinks import files as FS
 from runlake.sinks.scratch import stored
 from runlake.sources import run_docs as R
+from runlake.sources.logs import read_logs
 from runlake.sources.tables import Tables
 
 DEFAULT_DEPLOYMENT = "insight-model"
@@ -202,3 +205,23 @@ def stale_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted reports to write again, since their run's metrics changed after the request."""
     t = Tables(spark, tables_dir)
     return I.stale_reports(report_rows(t).filter("is_report"), t.run_docs)
+
+
+def report_fact_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every number that the accepted reports cite, checked against the payloads of their runs."""
+    t = Tables(spark, tables_dir)
+    payloads = stored(valid_payloads(t), "payloads")
+    reports = stored(classified_replies(t, payloads).filter("is_report").select("response_id", "run_dir", "response"), "reports")
+    sections = stored(C.canonical_metrics(t.run_docs).select("run_dir", *C.PAYLOAD_SECTIONS), "payload-sections")
+    return I.fact_check(reports, sections)
+
+
+def reconcile_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Simulations, ingests and reports that are logged as done but missing, or exist without such a log."""
+    t = Tables(spark, tables_dir)
+    folders = stored(K.folder_outcomes(R.parsed_folders(t.run_docs)).filter("has_metadata AND has_metrics").select("run_id", "outcome"), "folders")
+    reports = report_rows(t).filter("is_report").select("run_id", F.lit("ai_generation").alias("stage"))
+    results = folders.select("run_id", F.lit("simulation").alias("stage")).unionByName(
+        folders.filter("outcome = 'ingested'").select("run_id", F.lit("ingest_run").alias("stage"))).unionByName(reports)
+    stages = ["simulation", "ingest_run", "ai_generation"]
+    return L.reconcile(L.run_timeline(read_logs(t.log_lines)).filter(F.col("family").isin(stages)), results)
