@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from dataclasses import replace
 from typing import Iterator
 
 import pandas as pd
@@ -20,9 +21,12 @@ from runlake.operators import contracts as C
 from runlake.operators import insights as I
 from runlake.operators import logs as L
 from runlake.operators import lookups as LK
+from runlake.plans import catalog as PC
 from runlake.plans.lookups import chosen_payloads
+from runlake.schemas import DEFAULT_ROOT, METRIC_NAMES
 from runlake.session import scratch_path
 from runlake.sinks import files as FS
+from runlake.sinks.catalog_store import CatalogStore
 from runlake.sinks.scratch import stored
 from runlake.sources import run_docs as R
 from runlake.sources.logs import read_logs
@@ -225,3 +229,38 @@ def reconcile_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
         folders.filter("outcome = 'ingested'").select("run_id", F.lit("ingest_run").alias("stage"))).unionByName(reports)
     stages = ["simulation", "ingest_run", "ai_generation"]
     return L.reconcile(L.run_timeline(read_logs(t.log_lines)).filter(F.col("family").isin(stages)), results)
+
+
+def replay_runs(spark: SparkSession, tables_dir: str, cut: str = PC.DEFAULT_CUT, root: str = DEFAULT_ROOT, catalog_dir: str | None = None,
+                out_dir: str | None = None, clock: str | None = None) -> DataFrame:
+    """Processes the requested runs again, on a catalog that holds the files from before ``cut``.
+
+    Their rows are replaced in all tables of the catalog, and those with a valid payload get a new
+    payload file, prompt audit and report under ``out_dir``.  All other runs stay as they are.
+    Returns every run of the resulting catalog with its metrics, and whether it was ``replayed`` and
+    ``reported``.
+    """
+    t, out = Tables(spark, tables_dir), out_dir or scratch_path(spark, "replayed")
+    store = CatalogStore(spark, catalog_dir or scratch_path(spark, "catalog"))
+    before = f"{root}:before:{cut}"
+    if not store.has_batch(before):
+        store.commit(PC.parsed_once(t.run_docs.filter(F.col("modified_at") < F.lit(cut).cast("timestamp")), root), batch=before)
+    wanted = t.lookups.filter("kind = 'run' AND run_id IS NOT NULL").select("run_id").distinct()
+    made = PC.parsed_once(t.run_docs, root)
+    replayed = stored(made.folders.join(wanted, "run_id", "left_semi"), "replayed-runs")
+    # The store takes the rows of these folders' runs only.
+    store.commit(replace(made, folders=replayed), batch=f"{root}:replay")
+
+    payloads = stored(valid_payloads(t), "payloads").join(replayed.select("run_dir"), "run_dir", "left_semi")
+    FS.write_named_files(payloads.select(F.concat("run_dir", F.lit("/canonical_metrics.json")).alias("rel"), F.col("payload_json").alias("text")),
+                         f"{out}/files", "rel", "text").count()
+    audit = write_audit(I.build_prompts(payloads), f"{out}/audit", clock or _now(), DEFAULT_DEPLOYMENT, mock=True)
+    replies = audit.select("run_dir", "run_id", I.mock_response(F.col("run_id")).alias("response"))
+    reports = stored(replies.withColumn("markdown", I.report_markdown(F.try_parse_json("response"))), "reports")
+    files = [reports.select(F.concat("run_dir", F.lit(f"/insights.{kind}")).alias("rel"), F.col(text).alias("text"))
+             for kind, text in (("json", "response"), ("md", "markdown"))]
+    FS.write_named_files(files[0].unionByName(files[1]), f"{out}/files", "rel", "text").count()
+
+    done = replayed.join(reports.select("run_dir", F.lit(True).alias("reported")), "run_dir", "left").select("run_id", F.lit(True).alias("replayed"), "reported")
+    return store.read()["metrics"].join(done, "run_id", "left").select(
+        "run_id", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("replayed", "reported")], *METRIC_NAMES)

@@ -1,5 +1,7 @@
 """Catalog ingest, upserts and queries over made-up run folders."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from helpers import doc_row, meta, metrics, run_docs
 from runlake.operators import catalog as K
 from runlake.operators import registry as G
 from runlake.plans import catalog as PC
+from runlake.plans import insights as PI
 from runlake.sinks.catalog_store import CatalogStore
 
 
@@ -135,3 +138,19 @@ def test_top_stable_variants_ties_break_by_run_id(spark):
     got = [r.run_id for r in G.top_stable_variants(m, p, 3).orderBy("rank").collect()]
     assert got == ["e", "a", "b"]  # NaN ranks above every number
     assert G.filter_by_metric(m).filter(F.col("run_id") == "c").count() == 0
+
+
+def test_replay_changes_the_requested_runs_only(spark, tmp_path):
+    def run(name, day, peak, **values):
+        rows = [doc_row("results", name, "metadata.json", meta(name)), doc_row("results", name, "metrics.json", metrics(mx=peak, **values))]
+        return [(*r[:-1], datetime.datetime(2025 + (day > 0), 2, 1)) for r in rows]
+
+    rows = [*run("a", 0, 1.0), *run("a", 1, 2.0), *run("b", 0, 1.0), *run("b", 1, 2.0), *run("c", 1, 3.0), *run("d", 1, 3.0), *run("e", 1, 0.1, mn=0.5)]
+    source = stored_folder(spark, tmp_path, run_docs(spark, rows))
+    asked = [(i, "run", r) for i, r in enumerate(["a", "a", "c", "e", "x", None])] + [(9, "metrics", "b")]
+    spark.createDataFrame(asked, "request_id bigint, kind string, run_id string").write.parquet(f"{source}/lookups.parquet")
+    for _ in range(2):
+        found = PI.replay_runs(spark, source, catalog_dir=f"{tmp_path}/catalog", out_dir=f"{tmp_path}/out").collect()
+        assert {r.run_id: (r.replayed, r.reported, r.max_temperature) for r in found} == {
+            "a": (True, True, 2.0), "b": (False, False, 1.0), "c": (True, True, 3.0), "e": (True, False, 0.1)}
+        assert sorted(p.name for p in (tmp_path / "out/files/results/a").glob("[!.]*")) == ["canonical_metrics.json", "insights.json", "insights.md"]
