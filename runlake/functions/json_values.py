@@ -36,6 +36,26 @@ def _last_values(doc: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(doc)
 
 
+# A string token, and a number with everything before it that holds none.  Possessive, so that long texts need no stack.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NEXT_NUMBER = rf'(?s)\G((?:{_STRING}|[^"0-9-]|-(?!\d))*+)(-?\d[0-9.eE+-]*+)'
+
+
+def written_numbers(content: Column) -> Column:
+    """A JSON object document as a text map in which the top-level numbers keep the document's spelling."""
+    quoted = F.regexp_replace(content, _NEXT_NUMBER, '$1"$2"')
+    return let(only_element(F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<map<string,string>>")), _last_values)
+
+
+def as_written(doc: Column, written: Column, part: str) -> Column:
+    """``facet_map``, but with numbers as ``written_numbers`` gives them."""
+    def value(key: Column, v: Column) -> Column:
+        is_number = (F.schema_of_variant(v) != "STRING") & written[key].rlike(r"^-?\d")
+        return F.when(is_number, written[key]).otherwise(facet(v, part))
+
+    return F.transform_values(doc, value)
+
+
 def only_element(items: Column) -> Column:
     """The element of an array of one; NULL for any other."""
     return let(items, lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0))))
@@ -79,7 +99,7 @@ def json_quote(s: Column) -> Column:
     return F.concat(F.lit('"'), F.when(s.rlike(r'[^ -~]|["\\]'), escaped).otherwise(s), F.lit('"'))
 
 
-_JSON_TOKEN = r'"(?:[^"\\]|\\.)*"|-?\d[0-9.eE+-]*|[^"]'
+_JSON_TOKEN = rf'{_STRING}|-?\d[0-9.eE+-]*|[^"]'
 
 
 def spaced_json(compact: Column) -> Column:

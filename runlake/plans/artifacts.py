@@ -200,12 +200,13 @@ def metric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_run_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each readable JSON artifact back as one object per file (nulls kept), replacing
-    earlier files, and return the written files read back as text maps."""
+    """Write each readable JSON artifact back as one object per file (nulls and the spelling of
+    numbers kept), replacing earlier files, and return the written files read back as text maps."""
     docs = R.current_docs(Tables(spark, tables_dir).run_docs.filter(F.col("file_name").isin(R.JSON_ARTIFACTS)))
-    parsed = R.with_parsed(docs, "content", "j").filter("j_ok")
+    parsed = R.with_parsed(docs.withColumn("written", J.written_numbers(F.col("content"))), "content", "j").filter("j_ok")
+    literals = J.as_written(F.col("j_doc"), F.col("written"), "lit")
     out = out_dir or scratch_path(spark, "run-json")
-    FS.write_named_files(parsed.select("path", FS.object_text(F.col("j_doc")).alias("text")), out, "path", "text").count()
+    FS.write_named_files(parsed.select("path", FS.object_text(literals).alias("text")), out, "path", "text").count()
     back = FS.read_whole_files(spark, out, "*.json")
     listing = back.select(
         F.col("rel_path").alias("path"), F.regexp_extract("rel_path", r"^([^/]+)/", 1).alias("root"),

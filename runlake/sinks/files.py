@@ -34,11 +34,9 @@ def open_filesystem(uri: str):
     return filesystem, base.rstrip("/")
 
 
-def object_text(doc: Column) -> Column:
-    """A parsed document (``map<string,variant>``) as one JSON object text, keys in document
-    order, numbers in Python spelling and nulls kept as null."""
-    entries = F.transform(F.map_entries(doc), lambda e: F.concat(J.json_quote(e["key"]), F.lit(": "),
-                                                                 J.facet(e["value"], "lit")))
+def object_text(literals: Column) -> Column:
+    """JSON literals by key as one JSON object text, keys in the map's order."""
+    entries = F.transform(F.map_entries(literals), lambda e: F.concat(J.json_quote(e["key"]), F.lit(": "), e["value"]))
     return F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}"))
 
 

@@ -60,16 +60,16 @@ def with_parsed(df: DataFrame, content: str, prefix: str) -> DataFrame:
 def read_run_json(run_docs: DataFrame) -> DataFrame:
     """Each current metadata/metrics file as a text map of its top-level keys.
 
-    Strings are unquoted, numbers keep the spelling Python gives them, JSON null is a NULL
+    Strings are unquoted, numbers keep the spelling of the file, JSON null is a NULL
     value under a present key, nested values are JSON text.  ``ok`` is false and ``error``
     names the problem when the content is not a JSON object.
     """
     docs = current_docs(run_docs.filter(F.col("file_name").isin(JSON_ARTIFACTS)))
-    parsed = with_parsed(docs, "content", "j")
+    parsed = with_parsed(docs.withColumn("written", J.written_numbers(F.col("content"))), "content", "j")
     return parsed.select(
         "path", "root", "dir_name", "file_name",
         F.col("j_ok").alias("ok"),
-        J.facet_map(F.col("j_doc"), "text").alias("fields"),
+        J.as_written(F.col("j_doc"), F.col("written"), "text").alias("fields"),
         F.col("j_error").alias("error"),
     )
 

@@ -14,7 +14,9 @@ from helpers import doc_row, meta, metrics, run_docs
 from runlake.functions import json_values as J
 from runlake.operators import grid, summary
 from runlake.operators.contracts import check_payload_texts
+from runlake.plans import artifacts
 from runlake.sinks.files import read_whole_files, write_named_files
+from runlake.sources.run_docs import read_run_json
 from runlake.sources.text_files import read_lines
 
 
@@ -24,6 +26,25 @@ def test_parameters_are_written_as_python_writes_them(spark):
     assert {r.t: r.made for r in rows.collect()} == {t: json.dumps(json.loads(t), sort_keys=True) for t in texts}
 
 
+def test_numbers_keep_the_spelling_of_the_file(spark, tmp_path):
+    long = r'1.50, \" \\ ' * 20_000
+    text = ('{"a": 1.50, "big": 123456789012345678901, "e":1E5,"neg": -0.10 , "s": "2.50", "q": "x\\": 3.50", "none": null, "t": true, "nan": NaN, '
+            f'"low": -Infinity, "twice": 1.0, "twice": 2.00, "3.50": 4.50, "in": [1, {{"k": "{long}"}}], "long": "{long}"}}')
+    docs = run_docs(spark, [doc_row("results", "r", "metadata.json", text), doc_row("results", "bad", "metadata.json", '{"a": 1.50'),
+                            doc_row("results", "list", "metadata.json", "[1.50]"), doc_row("results", "none", "metadata.json", None)])
+    rows = {r.dir_name: r.fields for r in read_run_json(docs).collect()}
+    kept = rows.pop("r")
+    assert rows == {"bad": None, "list": None, "none": None}
+    nested = json.loads(kept.pop("in"))
+    plain = json.loads(f'"{long}"')
+    assert nested == [1, {"k": plain}] and kept.pop("long") == plain
+    assert kept == {"a": "1.50", "big": "123456789012345678901", "e": "1E5", "neg": "-0.10", "s": "2.50", "q": 'x": 3.50', "none": None, "t": "true",
+                    "nan": "NaN", "low": "-Infinity", "twice": "2.00", "3.50": "4.50"}
+    docs.write.parquet(f"{tmp_path}/run_docs.parquet")
+    (back,) = artifacts.write_run_json(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert {k: v for k, v in back.fields.items() if k not in ("in", "long")} == kept and back.fields["long"] == plain
+
+
 def test_later_axis_of_a_name_decides(spark):
     axes = spark.createDataFrame([(1, 0, "nx", ["1", "2"]), (1, 1, "nx", ["3", "4"]), (1, 2, "dt", ["5"])],
                                  "sweep_id bigint, axis_no int, param_name string, vals array<string>")
