@@ -2,12 +2,14 @@
 
 The distinct words of many texts lie in one flat array of symbols.  Each round looks up all
 neighbouring pairs at once by binary search over the sorted pair keys, and merges in every
-word the pairs of lowest rank; words without a known pair leave the array.
+word the pairs of lowest rank; words without a known pair leave the array.  A very long word
+would need thousands of rounds of its own, so its pairs merge one by one from a heap.
 """
 
 from __future__ import annotations
 
 import functools
+import heapq
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _KEY = 1 << 20  # a pair's key is left * _KEY + right
 _CHUNK_CHARS = 2_000_000
+_LONG_WORD = 2_000  # bytes
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -44,6 +47,11 @@ class Vocabulary:
     token_bytes: list[bytes]
     special: dict[str, int]
 
+    @functools.cached_property
+    def merges(self) -> dict[int, tuple[int, int]]:
+        """Rank and resulting symbol by pair key."""
+        return dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.merged.tolist(), strict=True), strict=True))
+
 
 @functools.lru_cache(maxsize=4)
 def load_vocabulary(path: str) -> Vocabulary:
@@ -67,12 +75,44 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(byte_ids, keys[order], order.astype(np.int64), merged[order], token_bytes, special)
 
 
+def merge_long_word(word: bytes, vocabulary: Vocabulary) -> list[int]:
+    """The ids of one word, merged pair by pair: lowest rank first, then leftmost."""
+    merges = vocabulary.merges
+    symbols = vocabulary.byte_ids[np.frombuffer(word, np.uint8)].tolist()
+    end = len(symbols)
+    symbols.append(-1)  # no pair has a symbol below zero
+    left, right = list(range(-1, end)), [*range(1, end + 1), end]
+
+    def found(i: int) -> tuple[int, int] | None:
+        a, b = symbols[i], symbols[right[i]]
+        return merges.get(a * _KEY + b) if a >= 0 and b >= 0 else None
+
+    heap = [(pair[0], i) for i in range(end) if (pair := found(i))]
+    heapq.heapify(heap)
+    while heap:
+        rank, i = heapq.heappop(heap)
+        pair = found(i)
+        if pair is None or pair[0] != rank:
+            continue  # one of its symbols has merged since
+        gone = right[i]
+        symbols[i], symbols[gone] = pair[1], -1
+        right[i] = right[gone]
+        left[right[i]] = i
+        for start in (left[i], i):
+            if start >= 0 and (pair := found(start)):
+                heapq.heappush(heap, (pair[0], start))
+    return [s for s in symbols if s >= 0]
+
+
 def merge_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words, one after the other, and where each word starts (with the end last)."""
+    long = [i for i, word in enumerate(words) if len(word) > _LONG_WORD]
+    done_symbols = [np.array(merge_long_word(words[i], vocabulary), np.int64) for i in long]
+    done_owners = [np.full(len(ids), i) for i, ids in zip(long, done_symbols, strict=True)]
+    words = [b"" if len(word) > _LONG_WORD else word for word in words]
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     symbols = vocabulary.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
     owner = np.repeat(np.arange(len(words)), sizes)
-    done_symbols, done_owners = [], []
     none = len(vocabulary.keys)
     while len(symbols):
         keys = symbols[:-1] * _KEY + symbols[1:]

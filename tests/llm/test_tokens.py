@@ -26,6 +26,15 @@ def test_encoding_equals_the_library_on_random_text(library, vocabulary_dir):
         assert ids[starts[i]:starts[i + 1]].tolist() == expected.ids, texts[i]
 
 
+def test_very_long_words_equal_the_library(library, vocabulary_dir):
+    rng = random.Random(4)
+    words = ["a" * 30_001, " " + "".join(rng.choices("abehinorst", k=200_000)), "".join(rng.choices("日é🤷=", k=9000)), "\n" * 5000, "=-" * 3000, "short"]
+    texts = [*words, " ".join(words)]
+    ids, starts = bpe.encode_texts(texts, bpe.load_vocabulary(f"{vocabulary_dir}/byte_bpe_50k.json"))
+    for i, expected in enumerate(library.encode_batch(texts, add_special_tokens=False)):
+        assert ids[starts[i]:starts[i + 1]].tolist() == expected.ids, i
+
+
 def test_round_trip_of_odd_texts(odd_docs, no_docs, library, vocabulary_dir):
     path = f"{vocabulary_dir}/byte_bpe_50k.json"
     texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
