@@ -191,6 +191,17 @@ def stream_ingest(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT
                           "stability_ratio")
 
 
+def watch_run_folders(spark: SparkSession, storage_root: str, out_dir: str | None = None) -> DataFrame:
+    """Adds the run folders that appeared under ``storage_root`` since the last call to a catalog kept in ``out_dir``.
+
+    Returns the registry rows of all runs so far, with their ``root``.
+    """
+    from runlake.streaming.catalog import run_folder_stream, stream_into_catalog
+
+    out = out_dir or scratch_path(spark, "watched-catalog")
+    return stream_into_catalog(run_folder_stream(spark, storage_root), f"{out}/state", f"{out}/checkpoint").table("runs")
+
+
 def catalog_changes(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT, root: str = DEFAULT_ROOT,
                     catalog_dir: str | None = None) -> DataFrame:
     """What an ingest of the files after ``cut`` added to the stored catalog and changed in it."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from helpers import RUN_DOCS_DDL, doc_row, meta, metrics
 from runlake.operators import catalog as K
+from runlake.plans import catalog as PC
 from runlake.streaming.catalog import run_docs_stream, stream_into_catalog
 
 
@@ -56,6 +57,31 @@ def test_stream_ingest_equals_batch_ingest_and_restarts(spark, tmp_path):
     assert metrics_rows["run_a"] == 2.0 and metrics_rows["run_b"] == 5.0
 
 
+def test_new_run_folders_are_picked_up_once(spark, tmp_path):
+    storage, out = tmp_path / "a store", str(tmp_path / "catalog")
+
+    def appear(folder, run_id, peak, year=2025):
+        (storage / folder).mkdir(parents=True)
+        for name, document in (("metadata.json", meta(run_id, platform=folder)), ("metrics.json", metrics(mx=peak)), ("notes.json", {})):
+            (storage / folder / name).write_text(json.dumps(document))
+            moment = datetime.datetime(year, 1, 1, tzinfo=datetime.timezone.utc).timestamp()
+            os.utime(storage / folder / name, (moment, moment))
+
+    def runs():
+        return sorted((r.root, r.run_id, r.platform) for r in PC.watch_run_folders(spark, str(storage), out).collect())
+
+    appear("results/run é+1 %", "a", 1.0)
+    appear("results_ci/c", "c", 1.0)
+    (storage / "results_ci/c/metrics.json").write_bytes(b"\xff{}")
+    (storage / "metadata.json").write_text("{}")
+    first = runs()
+    assert first == [("results", "a", "results/run é+1 %")]
+    assert runs() == first  # nothing new
+    appear("results/old", "b", 2.0, year=2001)
+    appear("results/zero", "a", 3.0)
+    assert runs() == [("results", "a", "results/zero"), ("results", "b", "results/old")]
+
+
 def test_streamed_stage_timings_equal_batch_aggregation(spark, small_dir, tmp_path):
     from runlake.plans import logs as PL
 
