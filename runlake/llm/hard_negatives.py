@@ -139,13 +139,15 @@ def best_scores(score: np.ndarray, ids: np.ndarray, keep: int) -> tuple[np.ndarr
 def meet(anchors: DataFrame, rows: DataFrame, compare: Callable[[Block, Block], Iterator[tuple]], schema: str, slots: int) -> DataFrame:
     """Runs ``compare`` on every block of ``anchors`` with every block of ``rows``.
 
-    Row blocks are dealt to ``slots``, and each slot is sent all anchor blocks once.
+    Row blocks are dealt to ``slots``, and each slot is sent all anchor blocks once.  Both sides are
+    shuffled: copied for every slot, the anchors are far larger than Spark's estimate, by which it
+    would gather them on the driver and broadcast them.
     """
     dealt = rows.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)).cast("int"))
     sent = anchors.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
     left = [F.col(f"anchors.{c}").alias(f"a_{c}") for c in anchors.columns if c != "block"]
     right = [F.col(f"held.{c}").alias(f"r_{c}") for c in rows.columns if c != "block"]
-    pairs = sent.alias("anchors").join(dealt.alias("held"), F.col("anchors.slot") == F.col("held.slot"))
+    pairs = sent.alias("anchors").join(dealt.alias("held").hint("merge"), F.col("anchors.slot") == F.col("held.slot"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +205,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
 
     # Equal scores share a window, so an anchor searches each of its scores once.
     targets = pairs.groupBy("anchor_id").agg(F.array_sort(F.collect_set("positive_score")).alias("targets"))
-    seeking = anchors.join(targets, anchors["id"] == targets["anchor_id"]).select("id", "label", "numbers", "targets")
+    seeking = anchors.join(targets.hint("merge"), anchors["id"] == targets["anchor_id"]).select("id", "label", "numbers", "targets")
 
     def nearest_other(a: Block, r: Block) -> Iterator[tuple]:
         targets = a.extra["targets"].to_pylist()
@@ -220,5 +222,5 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     near = meet(packed_blocks(seeking.repartition(tasks), references, 256), held, nearest_other,
                 f"anchor_id {id_type}, positive_score bigint, negative_id {id_type}, negative_score bigint", slots)
     chosen = _first(near, ["anchor_id", "positive_score"], "negative_id", "negative_score", negatives)
-    return pairs.drop("rank").join(chosen, ["anchor_id", "positive_score"]).select(
+    return pairs.drop("rank").join(chosen.hint("merge"), ["anchor_id", "positive_score"]).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from runlake.llm.hard_negatives import hard_negatives
+from runlake.llm.hard_negatives import hard_negatives, meet, packed_blocks
 
 _SCHEMA = "vec_id bigint, embedding array<float>, label int, id int"
 
@@ -41,3 +41,13 @@ def test_odd_vectors(spark):
     found = hard_negatives(table, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r.positive_id, r.rank, r.negative_id) for r in found] == [(1, 1, 2), (1, 2, 3)]
     assert hard_negatives(table.limit(0), F.lit(True)).collect() == []
+
+
+def test_blocks_are_never_broadcast(spark):
+    rows = spark.createDataFrame([(i, 1, [i, 1]) for i in range(100)], "id bigint, label bigint, numbers array<int>")
+    blocks = packed_blocks(rows, np.eye(2), 10)
+    met = meet(blocks, blocks, lambda a, r: iter([(a.ids[:1], r.ids[:1])]), "a bigint, r bigint", slots=4)
+    plans = met._jdf.queryExecution()
+    firsts = sorted(block[0] for block in blocks.select("id").toLocalIterator() for block in block)
+    assert sorted(map(tuple, met.collect())) == [(a, r) for a in firsts for r in firsts]
+    assert "Broadcast" not in plans.executedPlan().toString()
