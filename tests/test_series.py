@@ -5,6 +5,8 @@ import re
 
 from pyspark.sql import functions as F
 
+from runlake.plans import artifacts
+from runlake.sinks.files import wide_csv_lines
 from runlake.sources import series as S
 
 # Made-up files: mixed widths, p10 before p2, an extra column, CRLF, empty and nan cells,
@@ -65,3 +67,21 @@ def test_chunked_numbering_does_not_depend_on_chunk_size(spark):
     large = S.read_snapshots(df).select("path", "row_no", "time")
     assert sorted(small.collect()) == sorted(large.collect())
     assert S.read_snapshots(df).filter(F.col("path").contains("run_d")).count() == 0
+
+
+def test_wide_files_hold_every_profile_at_a_full_uri(spark, tmp_path):
+    # made-up profiles: missing cells, special values and many small files
+    lines = [(f"results/run {i}/timeseries.csv", n, line) for i in range(40)
+             for n, line in enumerate(["time,p0,p1,p2", f"0,{i}.5,,1e-05", "0.1,nan,-inf,12345678.0"])]
+    spark.createDataFrame(lines, "path string, line_no bigint, line string").write.parquet(f"{tmp_path}/series_lines.parquet")
+    found = artifacts.write_snapshots_wide(spark, str(tmp_path), f"file://{tmp_path}/out")
+    wanted = artifacts.read_snapshots(spark, str(tmp_path))
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, wanted.collect()))
+    with open(f"{tmp_path}/out/results/run 7/timeseries.csv") as file:
+        assert file.read() == "time,p0,p1,p2\n0.0,7.5,nan,1e-05\n0.1,nan,-inf,12345678.0"
+
+
+def test_wide_lines_pad_short_profiles_and_leave_nulls_empty(spark):
+    rows = [("a", 0, 0.0, [1.0, None, 2.5]), ("a", 1, None, [0.1]), ("a", 2, 2.0, None)]
+    lines = wide_csv_lines(spark.createDataFrame(rows, "path string, row_no bigint, time double, u array<double>"))
+    assert [r.line for r in lines.orderBy("line_no").collect()] == ["time,p0,p1,p2", "0.0,1.0,,2.5", ",0.1,,", "2.0,,,"]
