@@ -4,6 +4,8 @@ import json
 import math
 import os
 
+from pyspark.sql import functions as F
+
 from helpers import doc_row, meta, metrics, run_docs
 from runlake.operators import catalog as K
 from runlake.operators import metrics as M
@@ -57,3 +59,14 @@ def test_physics_audit(spark):
         "good": (True, 0, 0, 0, True), "warm start": (True, 0, 0, 0, True), "grows": (False, 0, 0, 0, False),
         "negative and warm": (True, 1, 1, 0, False), "nan": (None, 0, 0, 1, False), "one": (None, 0, 0, 0, True)}
     assert math.isnan(found["nan"].last_peak)
+
+
+def test_many_small_files_are_read_by_many_tasks(spark, tmp_path):
+    for i in range(60):
+        os.makedirs(f"{tmp_path}/results/run {i}")
+        with open(f"{tmp_path}/results/run {i}/timeseries.csv", "w") as file:
+            file.write("time,p0\n0,1")
+    listing = read_folders(spark, str(tmp_path))
+    for found, rows in ((listing, 60), (read_series_files(listing, str(tmp_path)), 120)):
+        tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == rows and len(tasks) > 1
