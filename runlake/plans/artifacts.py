write_snapshots_wide: cast each series line once and shuffle it as numbers

Symptom: Writing profiles as wide files ran out of disk on 0.1 GB of series lines (stopped at 0.72 GB) and cast the same text several times.
Evidence: The plan held the split and cast of a line four times after the join, read the table three times per parse, and shuffled each profile twice on its way to the files, once as text; 452 MB had been shuffled when the run stopped. On 0.01 GB it took 19.8 CPU seconds and shuffled 62 MB.
Fix: read_snapshots casts lines before the shuffle and takes headers and line counts from one scan. wide_csv_lines sends the width along as the header row instead of joining it, and numbers become text where the file is written.
Effect: at 1 GB of input CPU 1974 -> 1243 s, shuffle 5.75 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 10.24 -> 6.81 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 277 -> 311 MB; at 6 GB of input CPU 10513 -> 5689 s, shuffle 34.19 -> 15.66 GB, spill 0.00 -> 0.00 GB, read 60.67 -> 40.43 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 739 -> 671 MB; with hot keys, at 1 GB of input CPU 2085 -> 1548 s, shuffle 5.75 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 10.24 -> 6.81 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 277 -> 311 MB.

@@ -223,7 +223,7 @@ def write_snapshots_wide(spark: SparkSession, tables_dir: str, out_dir: str | No
     snapshots = stored(S.read_snapshots(Tables(spark, tables_dir).series_lines), "snapshots")  # parsed once for widths and lines
     out = out_dir or scratch_path(spark, "series")
     lines = FS.wide_csv_lines(snapshots)
-    written = stored(FS.write_named_files(lines, out, "path", "line", order="line_no"), "series-names")
+    written = stored(FS.write_named_files(lines, out, "path", "line", order="line_no", arranged=True), "series-names")
     listing = written.select(F.col("rel_path").alias("path"), F.substring_index("rel_path", "/", -1).alias("file_name"))
     return S.read_snapshots(stored(read_series_files(listing, out), "series-lines"))
 

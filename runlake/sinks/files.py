@@ -42,13 +42,20 @@ def object_text(literals: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}"))
 
 
-def write_named_files(df: DataFrame, root: str, rel_path: str, text: str, order: str | None = None) -> DataFrame:
+def by_file(rows: DataFrame, rel_path: str, order: str | None = None) -> DataFrame:
+    """``rows`` with those of one file side by side in one partition, in ``order``."""
+    return rows.repartition(rel_path).sortWithinPartitions(rel_path, *([order] if order else []))
+
+
+def write_named_files(df: DataFrame, root: str, rel_path: str, text: str, order: str | None = None,
+                      arranged: bool = False) -> DataFrame:
     """Write ``text`` rows to ``root/<rel_path>``, overwriting; rows of one file are joined by
-    newlines in ``order``.  Returns (rel_path, bytes) per written file."""
+    newlines in ``order``.  Rows that are ``arranged`` as by ``by_file`` are not shuffled again.
+    Returns (rel_path, bytes) per written file."""
     uri = full_uri(df.sparkSession, root)
     staged = df.select(F.col(rel_path).alias("_rel"), F.col(text).alias("_text"),
                        *([F.col(order).alias("_ord")] if order else []))
-    staged = staged.repartition("_rel").sortWithinPartitions("_rel", *(["_ord"] if order else []))
+    staged = staged if arranged else by_file(staged, "_rel", "_ord" if order else None)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = open_filesystem(uri)
@@ -89,25 +96,30 @@ def read_whole_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
 
 
 def wide_csv_lines(snapshots: DataFrame) -> DataFrame:
-    """(path, line_no, line) of a wide CSV per path: header ``time,p0..p{n-1}`` for the widest
-    profile, then one line per row in row order, shorter profiles padded with empty cells.
-    Numbers use the shortest text that reads back to the same double."""
-    width = snapshots.groupBy("path").agg(F.max(F.size("u")).alias("n"))
-    header = width.select("path", F.lit(0).cast("bigint").alias("line_no"), F.concat_ws(",", F.lit("time"), F.array_join(
-        F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.concat(F.lit("p"), i.cast("string"))), ",")
-    ).alias("line"))
+    """(path, line_no, line) of a wide CSV per path, arranged as by ``by_file``: header
+    ``time,p0..p{n-1}`` for the widest profile, then one line per row in row order, shorter
+    profiles padded with empty cells.  Numbers use the shortest text that reads back to the
+    same double; they are shuffled as doubles, and turned into text where the file is written."""
+    headers = snapshots.groupBy("path").agg(F.coalesce(F.max(F.size("u")), F.lit(0)).alias("width")).withColumn("line_no", F.lit(0).cast("bigint"))
+    rows = snapshots.select("path", (F.col("row_no") + 1).alias("line_no"), "time", "u")
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = 0  # of the file at hand: its header comes before its rows
         for batch in batches:
             times, cells = number_texts(batch.column("time")), number_texts(batch.column("u").flatten())
             ends = np.cumsum(batch.column("u").value_lengths().fill_null(0).to_numpy()).tolist()
-            text = [",".join([time, *cells[start:end]]) + "," * (n - end + start)
-                    for time, start, end, n in zip(times, [0, *ends], ends, batch.column("n").to_pylist())]
+            text = []
+            for time, start, end, header in zip(times, [0, *ends], ends, batch.column("width").to_pylist()):
+                if header is None:
+                    text.append(",".join([time, *cells[start:end]]) + "," * (width - end + start))
+                else:
+                    width = header
+                    text.append(",".join(["time", *(f"p{i}" for i in range(width))]))
             yield pa.RecordBatch.from_arrays([batch.column("path"), batch.column("line_no"), pa.array(text, pa.string())],
                                              ["path", "line_no", "line"])
 
-    rows = snapshots.join(width, "path").select("path", (F.col("row_no") + 1).alias("line_no"), "time", "u", "n")
-    return header.unionByName(rows.mapInArrow(lines, "path string, line_no bigint, line string"))
+    together = by_file(rows.unionByName(headers, allowMissingColumns=True), "path", "line_no")
+    return together.mapInArrow(lines, "path string, line_no bigint, line string")
 
 
 def number_texts(numbers: pa.Array) -> list[str]:

@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from runlake.plans import artifacts
-from runlake.sinks.files import wide_csv_lines
+from runlake.sinks.files import wide_csv_lines, write_named_files
 from runlake.sources import series as S
 
 # Made-up files: mixed widths, p10 before p2, an extra column, CRLF, empty and nan cells,
@@ -61,6 +61,19 @@ def test_final_snapshot_is_last_line_not_latest_time(spark):
     assert b.row_no == 2 and b.time == 0.1 and same(b.u, [1.0] * 11)
 
 
+def test_repeated_headers_and_lines_without_a_number(spark):
+    # made-up file of two chunks whose header and first line come twice, with a blank line and lines lacking a number or text
+    rows = [("a", 0, "time,p0"), ("a", 0, "time,p0"), ("a", 1, "0,1"), ("a", 1, "0,1"), ("a", 2, " "), ("a", 3, "1,x"),
+            ("a", None, "9,9"), ("a", 4, None), (None, 0, "time,p0"), (None, 1, "7,7"), ("b", 1, "5,5")]
+    found = S.read_snapshots(spark.createDataFrame(rows, "path string, line_no bigint, line string"), chunk_lines=2).collect()
+    assert sorted((r.row_no, r.time, r.u[0] or 0) for r in found) == [(0, 0, 1), (1, 0, 1), (2, 0, 1), (2, 1, 0), (3, 0, 1), (3, 1, 0)]
+
+
+def test_lines_are_read_twice_and_cast_once(spark):
+    plan = S.read_snapshots(lines_df(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 2 and plan.count("as array<double>") == 1
+
+
 def test_chunked_numbering_does_not_depend_on_chunk_size(spark):
     df = lines_df(spark)
     small = S.read_snapshots(df, chunk_lines=1).select("path", "row_no", "time")
@@ -85,3 +98,10 @@ def test_wide_lines_pad_short_profiles_and_leave_nulls_empty(spark):
     rows = [("a", 0, 0.0, [1.0, None, 2.5]), ("a", 1, None, [0.1]), ("a", 2, 2.0, None)]
     lines = wide_csv_lines(spark.createDataFrame(rows, "path string, row_no bigint, time double, u array<double>"))
     assert [r.line for r in lines.orderBy("line_no").collect()] == ["time,p0,p1,p2", "0.0,1.0,,2.5", ",0.1,,", "2.0,,,"]
+
+
+def test_wide_files_are_shuffled_once_and_without_a_join(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 0, 0.0, [1.0])], "path string, row_no bigint, time double, u array<double>")
+    written = write_named_files(wide_csv_lines(rows), str(tmp_path), "path", "line", order="line_no", arranged=True)
+    plan = written._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and "Join" not in plan
