op11_hard_negatives: compare fewer vector blocks, and each in fewer steps

Symptom: Mining hard negatives took 14.9 CPU seconds for 51,282 vectors, 9.2 of them in Python.
Evidence: A profile of the tasks showed 3.9 s spent turning vectors into Python lists to pack them into blocks. The search for positives compared every pair of blocks though a tenth of the pairs had equal labels, and the search for negatives went over the whole score matrix a dozen times per target.
Fix: Blocks are packed from Arrow columns as they are and sorted by label within each batch, and the join leaves out blocks without a common label when it looks for positives. Bounds, scores and windows need fewer passes, over only the rows that can still match.
Effect: at 0.6 GB of input CPU 271 -> 266 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3033 -> 2320 s, shuffle 2.77 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.74 GB, longest task 98 -> 104 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 276 -> 258 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -54,6 +54,7 @@ def packed_blocks(rows: DataFrame, references: np.ndarray, block_rows: int) -> D
     """``rows`` (``id``, ``label``, ``numbers``, more arrays of longs) in blocks, with norms and angles.
 
     A block is a struct of arrays; its rows are neighbours in their partition, so nothing is shuffled.
+    Each batch is sorted by label, so that a block has few labels and most blocks share none.
     """
     extra = [c for c in rows.columns if c not in ("id", "label", "numbers")]
     id_type = rows.schema["id"].dataType.simpleString()
@@ -61,6 +62,7 @@ def packed_blocks(rows: DataFrame, references: np.ndarray, block_rows: int) -> D
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
+            batch = batch.sort_by("label")
             for start in range(0, len(batch), block_rows):
                 part = batch.slice(start, block_rows)
                 numbers = _matrix(part.column(2))
@@ -68,10 +70,10 @@ def packed_blocks(rows: DataFrame, references: np.ndarray, block_rows: int) -> D
                 shared = min(numbers.shape[1], references.shape[1])
                 cosines = numbers[:, :shared] @ references[:, :shared].T / np.where(norms > 0, norms, 1)[:, None]
                 angles = np.arccos(np.clip(cosines, -1, 1))
-                columns = [part.column(0), part.column(1), pa.array(norms), pa.array(list(angles), pa.list_(pa.float64())),
-                           *part.columns[2:]]
+                ends = np.arange(len(part) + 1, dtype=np.int32) * angles.shape[1]
+                columns = [part.column(0), part.column(1), pa.array(norms), pa.ListArray.from_arrays(ends, angles.ravel()), *part.columns[2:]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([(task << 32) + number]), *(pa.array([c.to_pylist()], pa.list_(c.type)) for c in columns)],
+                    [pa.array([(task << 32) + number]), *(pa.ListArray.from_arrays([0, len(part)], c) for c in columns)],
                     ["block", "id", "label", "norm", "angles", "numbers", *extra])
                 number += 1
 
@@ -96,7 +98,7 @@ class Block:
         self.ids = value["id"].to_numpy(zero_copy_only=False)
         self.labels, self.norms = value["label"].to_numpy(), value["norm"].to_numpy()
         self.angles = _matrix(value["angles"])
-        self.numbers = _matrix(value["numbers"]).astype(np.int64)
+        self.numbers = _matrix(value["numbers"])
         self.extra = {n: v for n, v in value.items() if n not in ("id", "label", "norm", "angles", "numbers")}
 
 
@@ -107,37 +109,41 @@ def score_bounds(anchors: Block, rows: Block) -> tuple[np.ndarray, np.ndarray]:
     """
     a, r = np.cos(anchors.angles), np.cos(rows.angles)
     rest_a, rest_r = (np.sqrt(np.maximum(0, 1 - (side ** 2).sum(axis=1)) + 1e-9) for side in (a, r))
-    lengths = anchors.norms[:, None] * rows.norms
-    known, unsure = (a @ r.T) * lengths, (rest_a[:, None] * rest_r + 1e-9) * lengths + 1e-6
+    known = (a * anchors.norms[:, None]) @ (r * rows.norms[:, None]).T
+    unsure = np.outer((rest_a + 1e-4) * anchors.norms, (rest_r + 1e-4) * rows.norms)
     return known - unsure, known + unsure
 
 
-def scores(anchors: Block, rows: Block, wanted: np.ndarray) -> np.ndarray:
-    """Whole-number inner products of the ``wanted`` pairs; ``NONE`` for all others."""
-    out = np.full(wanted.shape, NONE)
-    some = np.ix_(wanted.any(axis=1), wanted.any(axis=0))
+def scores(anchors: Block, rows: Block, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whole-number inner products of the ``wanted`` pairs; ``NONE`` for all others.
+
+    Only anchors and rows of any wanted pair are in the result, after their places.
+    """
+    line, column = np.flatnonzero(wanted.any(axis=1)), np.flatnonzero(wanted.any(axis=0))
     size = min(anchors.numbers.shape[1], rows.numbers.shape[1])
-    left, right = anchors.numbers[some[0].ravel(), :size], rows.numbers[some[1].ravel(), :size]
+    left, right = anchors.numbers[line, :size], rows.numbers[column, :size]
     if anchors.norms.max(initial=0) * rows.norms.max(initial=0) < 1 << 52:  # doubles hold every partial sum exactly
-        products = (left.astype(np.float64) @ right.T.astype(np.float64)).astype(np.int64)
+        products = (left @ right.T).astype(np.int64)
     else:
-        products = left @ right.T
-    out[some] = np.where(wanted[some], products, NONE)
-    return out
+        products = left.astype(np.int64) @ right.astype(np.int64).T
+    return line, column, np.where(wanted[np.ix_(line, column)], products, NONE)
 
 
 def best_scores(score: np.ndarray, ids: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of the ``keep`` highest scores of each line, ties by smaller id."""
-    least = -np.partition(-score, keep - 1, axis=1)[:, keep - 1:keep] if score.shape[1] > keep else NONE
-    line, column = np.nonzero((score >= least) & (score > NONE))
+    least = NONE + 1
+    if score.shape[1] > keep:
+        least = np.maximum(least, -np.partition(-score, keep - 1, axis=1)[:, keep - 1:keep])
+    line, column = np.divmod(np.flatnonzero(score >= least), max(1, score.shape[1]))
     order = np.lexsort((ids[column], -score[line, column], line))
     line, column = line[order], column[order]
     first = np.arange(len(line)) - np.searchsorted(line, line) < keep
     return line[first], column[first]
 
 
-def meet(anchors: DataFrame, rows: DataFrame, compare: Callable[[Block, Block], Iterator[tuple]], schema: str, slots: int) -> DataFrame:
-    """Runs ``compare`` on every block of ``anchors`` with every block of ``rows``.
+def meet(anchors: DataFrame, rows: DataFrame, compare: Callable[[Block, Block], Iterator[tuple]], schema: str, slots: int,
+         share_label: bool = False) -> DataFrame:
+    """Runs ``compare`` on every block of ``anchors`` with every block of ``rows``, or with those that ``share_label``.
 
     Row blocks are dealt to ``slots``, and each slot is sent all anchor blocks once.  Both sides are
     shuffled: copied for every slot, the anchors are far larger than Spark's estimate, by which it
@@ -148,6 +154,8 @@ def meet(anchors: DataFrame, rows: DataFrame, compare: Callable[[Block, Block],
     left = [F.col(f"anchors.{c}").alias(f"a_{c}") for c in anchors.columns if c != "block"]
     right = [F.col(f"held.{c}").alias(f"r_{c}") for c in rows.columns if c != "block"]
     pairs = sent.alias("anchors").join(dealt.alias("held").hint("merge"), F.col("anchors.slot") == F.col("held.slot"))
+    if share_label:
+        pairs = pairs.filter(F.arrays_overlap("anchors.label", "held.label"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,11 +204,12 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
         least, most = score_bounds(a, r)
         if len(r.ids) > positives:  # rows that are surely behind as many others need no score
             alike &= most >= -np.partition(np.where(alike, -least, np.inf), positives - 1, axis=1)[:, positives - 1:positives]
-        score = scores(a, r, alike)
-        i, j = best_scores(score, r.ids, positives)
-        yield a.ids[i], r.ids[j], score[i, j]
+        line, column, score = scores(a, r, alike)
+        i, j = best_scores(score, r.ids[column], positives)
+        yield a.ids[line[i]], r.ids[column[j]], score[i, j]
 
-    found = meet(packed_blocks(anchors.repartition(tasks), references, 256), held, nearest_alike, f"anchor_id {id_type}, positive_id {id_type}, positive_score bigint", slots)
+    found = meet(packed_blocks(anchors.repartition(tasks), references, 256), held, nearest_alike,
+                 f"anchor_id {id_type}, positive_id {id_type}, positive_score bigint", slots, share_label=True)
     pairs = stored(_first(found, ["anchor_id"], "positive_id", "positive_score", positives), "positives")
 
     # Equal scores share a window, so an anchor searches each of its scores once.
@@ -212,12 +221,15 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
         aims = np.array([t + [-1] * (positives - len(t)) for t in targets], np.int64)
         low, high = -(-lower * aims // 100), upper * aims // 100
         least, most = score_bounds(a, r)
-        reached = np.any([(most >= lo[:, None]) & (least <= hi[:, None]) for lo, hi in zip(low.T, high.T, strict=True)], axis=0)
-        score = scores(a, r, reached & (a.labels[:, None] != r.labels))
-        for aim, lo, hi in zip(aims.T, low.T, high.T, strict=True):
-            inside = np.where((score >= lo[:, None]) & (score <= hi[:, None]), score, NONE)
-            i, j = best_scores(inside, r.ids, negatives)
-            yield a.ids[i], aim[i], r.ids[j], score[i, j]
+        some = low <= high  # windows of negative and missing targets are empty
+        lowest, highest = np.where(some, low, -NONE).min(axis=1), np.where(some, high, NONE).max(axis=1)
+        reached = (most >= lowest[:, None]) & (least <= highest[:, None])
+        line, column, score = scores(a, r, reached & (a.labels[:, None] != r.labels))
+        for aim, lo, hi in zip(aims[line].T, low[line].T, high[line].T, strict=True):
+            i, j = best_scores(np.where(score <= hi[:, None], score, NONE), r.ids[column], negatives)
+            inside = score[i, j] >= lo[i]
+            i, j = i[inside], j[inside]
+            yield a.ids[line[i]], aim[i], r.ids[column[j]], score[i, j]
 
     near = meet(packed_blocks(seeking.repartition(tasks), references, 256), held, nearest_other,
                 f"anchor_id {id_type}, positive_score bigint, negative_id {id_type}, negative_score bigint", slots)

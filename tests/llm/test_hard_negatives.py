@@ -51,3 +51,17 @@ def test_blocks_are_never_broadcast(spark):
     firsts = sorted(block[0] for block in blocks.select("id").toLocalIterator() for block in block)
     assert sorted(map(tuple, met.collect())) == [(a, r) for a in firsts for r in firsts]
     assert "Broadcast" not in plans.executedPlan().toString()
+
+
+def test_blocks_without_a_common_label_do_not_meet(spark):
+    rows = spark.createDataFrame([(i, i % 2, [i, 1]) for i in range(100)], "id bigint, label bigint, numbers array<int>").coalesce(1)
+    blocks = packed_blocks(rows, np.eye(2), 50)
+    met = meet(blocks, blocks, lambda a, r: iter([(a.labels[:1], r.labels[-1:])]), "a bigint, r bigint", slots=2, share_label=True)
+    assert sorted(map(tuple, met.collect())) == [(0, 0), (1, 1)]
+
+
+def test_repeated_ids_are_rows_of_their_own(spark):
+    rows = [(0, [1.0, 0.0], 1), (0, [1.0, 0.0], 1), (1, [1.0, 0.1], 1), (1, [1.0, 0.1], 1), (2, [0.7, 0.0], 2), (2, [0.6, 0.0], 2), (3, [-1.0, 0.0], 1)]
+    found = hard_negatives(spark.createDataFrame([(*r, 0) for r in rows], _SCHEMA), F.col("vec_id") == 0).collect()
+    wanted = [(0, 1, rank, 2, 256 * 256, 256 * number) for rank, number in ((1, 179), (2, 179), (3, 153))]
+    assert sorted(map(tuple, found)) == sorted(wanted * 4)  # two anchor rows, each near two rows of id 1
